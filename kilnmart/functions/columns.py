@@ -1,7 +1,8 @@
 """Scalar and aggregate column expressions.
 
 Everything here returns a ``Column`` made of built-in functions, so it stays
-inside whole-stage code generation; no Python runs per row.
+inside whole-stage code generation. The one exception is Unicode
+normalisation, which Spark lacks and which runs as a vectorised pandas UDF.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType
 
 from kilnmart.schemas import STATUSES
 
@@ -92,7 +93,7 @@ def canonical_text(value: str | Column) -> Column:
     return _nfc(F.lower(collapsed))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(text: pd.Series) -> pd.Series:
     return text.str.normalize("NFC")
 

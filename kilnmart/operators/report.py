@@ -6,6 +6,9 @@ counters combine map-side, the exact median keeps a small map of day counts
 per group, and the top category and top craftsman use ``mode`` with
 deterministic ties, so no window or second shuffle is needed. The customer
 dimension is joined to the aggregated groups afterwards.
+
+``mode`` is only ever applied to scalar columns: over a struct it proved
+unreliable when partial buffers are merged.
 """
 
 from __future__ import annotations
@@ -50,8 +53,8 @@ def group_metrics(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
         median_days().alias("median_time_order_completed"),
         *status_counts(),
         top_by_count("product_type").alias("top_product_category"),
-        # Ties between craftsmen go to the lowest id, whose name is carried along.
-        top_by_count(F.struct("craftsman_id", "craftsman_name")).alias("top_craftsman"),
+        # Ties between craftsmen go to the lowest id; the name is looked up afterwards.
+        top_by_count("craftsman_id").alias("top_craftsman_id"),
         F.greatest(F.max("product_load"), F.max("craftsman_load")).alias("dim_load"),
     )
 
@@ -59,7 +62,11 @@ def group_metrics(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
 def finish_report(metrics: DataFrame, wh: Warehouse) -> DataFrame:
     """Attach customer attributes and derive the stored report columns (no id yet)."""
     customer_money, platform_money = fee_split(F.col("gross"))
-    return with_customers(metrics, wh).select(
+    names = wh.d_craftsman.select(
+        F.col("craftsman_id").alias("top_craftsman_id"), F.col("craftsman_name").alias("top_name")
+    )
+    named = metrics.join(names, "top_craftsman_id", "left")
+    return with_customers(named, wh).select(
         F.lit(None).cast("long").alias("id"),
         "customer_id",
         *CUSTOMER_ATTRS,
@@ -69,7 +76,7 @@ def finish_report(metrics: DataFrame, wh: Warehouse) -> DataFrame:
         mean_price(F.col("gross"), F.col("count_order")).alias("avg_price_order"),
         "median_time_order_completed",
         "top_product_category",
-        F.coalesce(F.col("top_craftsman.craftsman_name"), F.lit("")).alias("top_master"),
+        F.coalesce(F.col("top_name"), F.lit("")).alias("top_master"),
         *STATUS_COUNT_COLS,
         "report_period",
         F.greatest("dim_load", "customer_load").alias("load_dttm"),
