@@ -5,10 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
 from kilnmart.schemas import F_ORDER_COLS, FEED_SCHEMAS, FEEDS, WAREHOUSE_SCHEMAS
 
-# Partition column of the fact table: the month an order was created in.
+# Partition column of the stored fact table: the month an order was created in.
 ORDER_MONTH = "order_month"
+STORED_FACT_SCHEMA = StructType(
+    WAREHOUSE_SCHEMAS["f_order"].fields + [StructField(ORDER_MONTH, StringType(), True)]
+)
 
 
 @dataclass(frozen=True)
@@ -64,5 +69,9 @@ def read_warehouse(spark: SparkSession, tables: TableSet) -> Warehouse:
         name: read_table(spark, tables, name, WAREHOUSE_SCHEMAS[name])
         for name in ("d_craftsman", "d_product", "d_customer")
     }
-    fact = read_table(spark, tables, "f_order", WAREHOUSE_SCHEMAS["f_order"])
-    return Warehouse(f_order=fact.select(*F_ORDER_COLS), **dims)
+    return Warehouse(f_order=read_stored_fact(spark, tables).select(*F_ORDER_COLS), **dims)
+
+
+def read_stored_fact(spark: SparkSession, tables: TableSet) -> DataFrame:
+    """The fact with its ``order_month`` partition column (NULL for an unpartitioned file)."""
+    return read_table(spark, tables, "f_order", STORED_FACT_SCHEMA)
