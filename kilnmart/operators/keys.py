@@ -22,6 +22,10 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return df.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
 
 
+# Column carried by staged rows: the largest id in the table when they were staged.
+ID_BASE = "_id_base"
+
+
 def assign_ids(
     rows: DataFrame,
     key: list[str | Column],
@@ -33,19 +37,21 @@ def assign_ids(
 
     Key columns sort ascending with NULLs first. Rows with equal keys get
     distinct ids in an unspecified order, so give a unique key for stable ids.
+
+    Partition numbers and positions are materialised once before counting:
+    two evaluations of a range shuffle need not agree (sampled bounds, and
+    adaptive execution may coalesce each differently), which would give
+    duplicate ids. Feed it stored rows so that materialising is cheap.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [(F.col(k) if isinstance(k, str) else k).asc_nulls_first() for k in key]
-    tagged = (
+    tagged = cut_lineage(
         rows.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    # Range bounds come from sampling, which need not repeat exactly on a
-    # recomputation; materialising once keeps counts and positions consistent.
-    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
@@ -57,3 +63,19 @@ def assign_ids(
     return numbered.withColumn(id_col, new_id.cast("long")).drop(
         "_part", "_pos", "_offset", "_first"
     )
+
+
+def fill_ids(rows: DataFrame, key: list[str], id_col: str) -> DataFrame:
+    """Number the rows whose ``id_col`` is NULL after the staged ``_id_base``.
+
+    ``rows`` are staged rows read from files: rows that already have an id
+    keep it, and new rows are numbered in key order from the base recorded
+    when they were staged, so publishing the same staged rows twice gives
+    the same ids.
+    """
+    cols = [c for c in rows.columns if c != ID_BASE]
+    start = rows.agg(F.coalesce(F.max(ID_BASE), F.lit(0)).alias("b")).first()["b"]
+    old = rows.where(F.col(id_col).isNotNull()).select(*cols)
+    new = rows.where(F.col(id_col).isNull()).drop(id_col, ID_BASE)
+    numbered = assign_ids(new, key, id_col, start)
+    return old.unionByName(numbered.select(*cols))

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnmart.functions import key_text
-from kilnmart.operators.keys import assign_ids, max_id
+from kilnmart.operators.keys import ID_BASE, assign_ids, fill_ids, max_id
+from kilnmart.sources.store import cut_lineage
 from kilnmart.schemas import (
     CRAFTSMAN_KEY,
     CUSTOMER_KEY,
@@ -100,6 +101,22 @@ def merge_dimension(
     touch: str = "always",
 ) -> DataFrame:
     """The dimension after upserting the batch's entities (type 1, no history)."""
+    pending = merge_dimension_pending(dim, lines, entity, load_ts, touch)
+    return fill_ids(cut_lineage(pending), entity.key, entity.id_col)
+
+
+def merge_dimension_pending(
+    dim: DataFrame,
+    lines: DataFrame,
+    entity: Entity,
+    load_ts: dt.datetime,
+    touch: str = "always",
+) -> DataFrame:
+    """The merged dimension with inserted rows not yet numbered.
+
+    Inserted rows have a NULL id; ``_id_base`` holds the largest existing id,
+    so ``fill_ids`` can number them once the rows are stored.
+    """
     chosen = chosen_values(lines, entity)
     matched = dim.alias("old").join(chosen.alias("b"), entity.key, "left")
     hit = F.col("b.new").isNotNull()
@@ -117,18 +134,20 @@ def merge_dimension(
         ]
     )
     new_keys = chosen.join(dim.select(*entity.key), entity.key, "left_anti")
-    start = max_id(dim, entity.id_col)
-    inserted = assign_ids(new_keys, entity.key, entity.id_col, start).select(
+    inserted = new_keys.select(
         *[
             F.col(f"new.{c}").alias(c)
             if c in entity.attrs
             else _ts(load_ts).alias(c)
             if c == "load_dttm"
+            else F.lit(None).cast("long").alias(c)
+            if c == entity.id_col
             else F.col(c)
             for c in entity.columns
         ]
     )
-    return existing.unionByName(inserted)
+    base = F.lit(max_id(dim, entity.id_col)).cast("long").alias(ID_BASE)
+    return existing.unionByName(inserted).select("*", base)
 
 
 def new_entity_ids(dim: DataFrame, lines: DataFrame, entity: Entity) -> DataFrame:
@@ -239,12 +258,24 @@ def merge_fact(
     resolved: DataFrame,
     load_ts: dt.datetime,
     touch: str = "always",
+) -> DataFrame:
+    """The fact after upserting the resolved batch, new rows numbered."""
+    pending = merge_fact_pending(fact, resolved, load_ts, touch)
+    return fill_ids(cut_lineage(pending), FACT_KEY, "order_id")
+
+
+def merge_fact_pending(
+    fact: DataFrame,
+    resolved: DataFrame,
+    load_ts: dt.datetime,
+    touch: str = "always",
     start_id: int | None = None,
 ) -> DataFrame:
-    """The fact rows of ``fact`` after upserting the resolved batch.
+    """The fact rows of ``fact`` after the upsert, inserted rows not yet numbered.
 
     ``fact`` may be only the months the batch touches; ``start_id`` must then
-    be the largest order id of the whole table.
+    be the largest order id of the whole table. Inserted rows have a NULL
+    ``order_id`` and ``_id_base`` holds the base for ``fill_ids``.
     """
     chosen = chosen_orders(resolved)
     matched = fact.alias("old").join(chosen.alias("b"), FACT_KEY, "left")
@@ -262,17 +293,20 @@ def merge_fact(
     )
     new_keys = chosen.join(fact.select(*FACT_KEY), FACT_KEY, "left_anti")
     start = max_id(fact, "order_id") if start_id is None else start_id
-    inserted = assign_ids(new_keys, FACT_KEY, "order_id", start).select(
+    inserted = new_keys.select(
         *[
             F.col(f"new.{c}").alias(c)
             if c in FACT_ATTRS
             else _ts(load_ts).alias(c)
             if c == "load_dttm"
+            else F.lit(None).cast("long").alias(c)
+            if c == "order_id"
             else F.col(c)
             for c in F_ORDER_COLS
         ]
     )
-    return existing.unionByName(inserted)
+    base = F.lit(start).cast("long").alias(ID_BASE)
+    return existing.unionByName(inserted).select("*", base)
 
 
 def status_transitions(fact: DataFrame, resolved: DataFrame) -> DataFrame:

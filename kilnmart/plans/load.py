@@ -32,8 +32,15 @@ from pyspark.sql import functions as F
 
 from kilnmart.functions import report_period
 from kilnmart.operators import merge
-from kilnmart.operators.keys import max_id
-from kilnmart.schemas import DIMENSIONS, F_ORDER_COLS, LINE_COLS, LINE_SCHEMA, WAREHOUSE_SCHEMAS
+from kilnmart.operators.keys import fill_ids, max_id
+from kilnmart.schemas import (
+    DIMENSIONS,
+    F_ORDER_COLS,
+    FACT_KEY,
+    LINE_COLS,
+    LINE_SCHEMA,
+    WAREHOUSE_COLUMNS,
+)
 from kilnmart.sources.conform import accepted_lines, rejected_lines, union_sources
 from kilnmart.sources.store import Journal, staged_write, write_partitions, write_snapshot
 from kilnmart.sources.tables import (
@@ -148,19 +155,15 @@ class WarehouseLoad:
 
         def compute() -> DataFrame:
             dim = self.warehouse().table(table)
-            return merge.merge_dimension(dim, self.accepted(), entity, self.load_ts, self.touch)
+            return merge.merge_dimension_pending(
+                dim, self.accepted(), entity, self.load_ts, self.touch
+            )
 
-        staged_write(
-            self.journal,
-            self.load_id,
-            table,
-            compute,
-            self.stage(table),
-            lambda staged: write_snapshot(
-                staged.select(*[f.name for f in WAREHOUSE_SCHEMAS[table].fields]),
-                f"{self.root}/{table}",
-            ),
-        )
+        def publish(staged: DataFrame) -> None:
+            numbered = fill_ids(staged, entity.key, entity.id_col)
+            write_snapshot(numbered.select(*WAREHOUSE_COLUMNS[table]), f"{self.root}/{table}")
+
+        staged_write(self.journal, self.load_id, table, compute, self.stage(table), publish)
 
     def _step_d_craftsman(self) -> None:
         self._merge_dimension("d_craftsman")
@@ -191,18 +194,22 @@ class WarehouseLoad:
             fact_all = read_stored_fact(spark, self.tables)
             start = max_id(fact_all, "order_id")
             touched = fact_all.where(F.col(ORDER_MONTH).isin(months)).select(*F_ORDER_COLS)
-            merged = merge.merge_fact(touched, resolved, self.load_ts, self.touch, start)
+            merged = merge.merge_fact_pending(touched, resolved, self.load_ts, self.touch, start)
             return merged.withColumn(ORDER_MONTH, report_period())
 
+        def publish(staged: DataFrame) -> None:
+            numbered = fill_ids(staged, FACT_KEY, "order_id")
+            write_partitions(
+                numbered.select(*F_ORDER_COLS, ORDER_MONTH), f"{self.root}/f_order", ORDER_MONTH
+            )
+
         staged_write(
             self.journal,
             self.load_id,
             "f_order",
             compute,
             self.stage("f_order"),
-            lambda staged: write_partitions(
-                staged.select(*F_ORDER_COLS, ORDER_MONTH), f"{self.root}/f_order", ORDER_MONTH
-            ),
+            publish,
             partition_by=ORDER_MONTH,
         )
 
