@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnmart.operators import analytics, report
+from kilnmart.operators import analytics, approx, report, resolution
 from kilnmart.operators.delta import (
     affected_history as history_of_affected,
 )
@@ -196,3 +196,27 @@ def daily_orders_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_orders(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.late_orders(warehouse(spark, folder).f_order)
+
+
+# ---- estimates and entity resolution ---------------------------------------
+
+
+def approx_distinct_customers_per_craftsman(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers(warehouse(spark, folder).f_order)
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    return approx.approx_price_quantiles(wh.f_order, wh.d_product)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.frequent_products(warehouse(spark, folder).f_order)
+
+
+def approx_median_completion_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_median_completion(warehouse(spark, folder).f_order)
+
+
+def customer_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return resolution.customer_clusters(warehouse(spark, folder).d_customer)
