@@ -25,6 +25,7 @@ had run once; ids already given never change.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +82,13 @@ class WarehouseLoad:
     root: str
     load_ts: dt.datetime
     touch: str = "always"
+    # Lines to load instead of the conformed feeds, and a fixed load id.
+    lines: Callable[[], DataFrame] | None = None
+    name: str | None = None
 
     @property
     def load_id(self) -> str:
-        return "load-" + self.load_ts.strftime("%Y%m%dT%H%M%S%f")
+        return self.name or "load-" + self.load_ts.strftime("%Y%m%dT%H%M%S%f")
 
     @property
     def tables(self) -> TableSet:
@@ -121,7 +125,7 @@ class WarehouseLoad:
             self.journal,
             self.load_id,
             "batch",
-            lambda: union_sources(read_feeds(spark, self.feeds)),
+            self.lines or (lambda: union_sources(read_feeds(spark, self.feeds))),
             self.stage("batch"),
             lambda staged: None,
         )

@@ -26,6 +26,13 @@ class TableSet:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
+    def stream_path(self, name: str) -> str:
+        """Where a file stream finds the table: its folder, or a glob for a
+        single-file table (file streams only watch folders and globs)."""
+        if not self.suffix:
+            return self.path(name)
+        return f"{self.root.rstrip('/')}/{name}*{self.suffix}"
+
 
 def given_tables(folder: str) -> TableSet:
     """Tables delivered as ``<folder>/<name>.parquet``."""
