@@ -56,10 +56,16 @@ def group_metrics(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
         # Ties between craftsmen go to the lowest id; the name is looked up afterwards.
         top_by_count("craftsman_id").alias("top_craftsman_id"),
         F.greatest(F.max("product_load"), F.max("craftsman_load")).alias("dim_load"),
+        F.max("fact_load").alias("fact_load"),
     )
 
 
-def finish_report(metrics: DataFrame, wh: Warehouse) -> DataFrame:
+# Extra column of report rows built with ``stamp=True``: the newest fact or
+# dimension stamp behind the group, from which a full build takes its watermark.
+STAMP = "_stamp"
+
+
+def finish_report(metrics: DataFrame, wh: Warehouse, stamp: bool = False) -> DataFrame:
     """Attach customer attributes and derive the stored report columns (no id yet)."""
     customer_money, platform_money = fee_split(F.col("gross"))
     names = wh.d_craftsman.select(
@@ -80,15 +86,18 @@ def finish_report(metrics: DataFrame, wh: Warehouse) -> DataFrame:
         *STATUS_COUNT_COLS,
         "report_period",
         F.greatest("dim_load", "customer_load").alias("load_dttm"),
+        *([F.greatest("dim_load", "customer_load", "fact_load").alias(STAMP)] if stamp else []),
     )
 
 
-def customer_report(wh: Warehouse, fact: DataFrame | None = None) -> DataFrame:
+def customer_report(
+    wh: Warehouse, fact: DataFrame | None = None, stamp: bool = False
+) -> DataFrame:
     """Report rows for every group of ``fact`` (default: the whole fact), ids unset.
 
     The top category is chosen per month, one winner per group.
     """
-    return finish_report(group_metrics(order_units(wh, fact)), wh)
+    return finish_report(group_metrics(order_units(wh, fact)), wh, stamp)
 
 
 def customer_category_ties(units: DataFrame) -> DataFrame:

@@ -43,7 +43,13 @@ from kilnmart.schemas import (
     WAREHOUSE_COLUMNS,
 )
 from kilnmart.sources.conform import accepted_lines, rejected_lines, union_sources
-from kilnmart.sources.store import Journal, staged_write, write_partitions, write_snapshot
+from kilnmart.sources.store import (
+    Journal,
+    cut_lineage,
+    staged_write,
+    write_partitions,
+    write_snapshot,
+)
 from kilnmart.sources.tables import (
     ORDER_MONTH,
     TableSet,
@@ -187,7 +193,9 @@ class WarehouseLoad:
         spark = self.spark
 
         def compute() -> DataFrame:
-            resolved = self.resolved()
+            # Materialised once: the conflict report, the touched months and
+            # the merge all read it.
+            resolved = cut_lineage(self.resolved())
             merge.fact_key_conflicts(resolved).write.mode("overwrite").parquet(
                 f"{self.root}/conflicts/load={self.load_id}/fact_keys"
             )
