@@ -9,8 +9,8 @@ created date) and upserted the same way.
 When one key arrives with several candidate values, the winner is the
 greatest candidate with NULL lowest, taken with a ``max`` over a struct: an
 aggregate that combines map-side, so a hot key never gathers its lines in
-one task. ``touch='always'`` stamps every named row with the load time, as
-the original loader does; ``touch='changed'`` stamps only rows whose values
+one task. ``touch='always'`` stamps every named row with the load time;
+``touch='changed'`` stamps only rows whose values
 really change, which keeps the next report refresh small.
 """
 

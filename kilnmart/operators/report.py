@@ -118,7 +118,7 @@ def customer_category_ties(units: DataFrame) -> DataFrame:
 
 
 def customer_report_as_written(wh: Warehouse) -> DataFrame:
-    """The report as the original refresh script leaves it after a full build.
+    """The report with its top category ranked per customer, ties kept.
 
     The top category is ranked per customer across all months and ties are
     kept, so a customer with k tied categories gets k rows in every month.
