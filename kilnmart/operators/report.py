@@ -65,9 +65,17 @@ def group_metrics(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
 STAMP = "_stamp"
 
 
-def finish_report(metrics: DataFrame, wh: Warehouse, stamp: bool = False) -> DataFrame:
-    """Attach customer attributes and derive the stored report columns (no id yet)."""
+def finish_report(
+    metrics: DataFrame, wh: Warehouse, stamp: bool = False, net_of_fee: bool = True
+) -> DataFrame:
+    """Attach customer attributes and derive the stored report columns (no id yet).
+
+    ``customer_money`` is the spend net of the platform fee; with
+    ``net_of_fee=False`` it is the gross spend instead.
+    """
     customer_money, platform_money = fee_split(F.col("gross"))
+    if not net_of_fee:
+        customer_money = decimal_places(F.col("gross"), 15, 2)
     names = wh.d_craftsman.select(
         F.col("craftsman_id").alias("top_craftsman_id"), F.col("craftsman_name").alias("top_name")
     )
@@ -91,13 +99,13 @@ def finish_report(metrics: DataFrame, wh: Warehouse, stamp: bool = False) -> Dat
 
 
 def customer_report(
-    wh: Warehouse, fact: DataFrame | None = None, stamp: bool = False
+    wh: Warehouse, fact: DataFrame | None = None, stamp: bool = False, net_of_fee: bool = True
 ) -> DataFrame:
     """Report rows for every group of ``fact`` (default: the whole fact), ids unset.
 
     The top category is chosen per month, one winner per group.
     """
-    return finish_report(group_metrics(order_units(wh, fact)), wh, stamp)
+    return finish_report(group_metrics(order_units(wh, fact)), wh, stamp, net_of_fee)
 
 
 def customer_category_ties(units: DataFrame) -> DataFrame:

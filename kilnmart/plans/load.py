@@ -62,6 +62,10 @@ from kilnmart.sources.tables import (
 STEPS = ["batch", "reports", "d_craftsman", "d_product", "d_customer", "f_order"]
 
 
+class DuplicateKeys(Exception):
+    """The batch sends keys with several versions and the load was asked to stop."""
+
+
 def install_warehouse(spark: SparkSession, source: TableSet, root: str) -> None:
     """Copy a warehouse given as plain tables into the load layout under ``root``."""
     wh = read_warehouse(spark, source)
@@ -91,6 +95,9 @@ class WarehouseLoad:
     # Lines to load instead of the conformed feeds, and a fixed load id.
     lines: Callable[[], DataFrame] | None = None
     name: str | None = None
+    # 'pick' settles keys sent with several versions and reports them;
+    # 'error' stops the load before any table is written.
+    on_duplicate: str = "pick"
 
     @property
     def load_id(self) -> str:
@@ -148,6 +155,15 @@ class WarehouseLoad:
             conflicts.write.mode("overwrite").parquet(
                 f"{self.root}/conflicts/load={self.load_id}/natural_keys"
             )
+            if self.on_duplicate == "error":
+                stored = self.spark.read.parquet(
+                    f"{self.root}/conflicts/load={self.load_id}/natural_keys"
+                )
+                if not stored.isEmpty():
+                    raise DuplicateKeys("natural keys with several versions", stored.count())
+                fact_conflicts = merge.fact_key_conflicts(self.resolved_against_batch())
+                if not fact_conflicts.isEmpty():
+                    raise DuplicateKeys("fact keys with several versions", fact_conflicts.count())
             changes = None
             for entity in merge.ENTITIES.values():
                 part = merge.dimension_changes(wh.table(entity.table), lines, entity)
@@ -184,6 +200,24 @@ class WarehouseLoad:
     def _step_d_customer(self) -> None:
         self._merge_dimension("d_customer")
 
+    def resolved_against_batch(self) -> DataFrame:
+        """Accepted lines keyed by natural keys alone, before any id exists.
+
+        Fact keys are compared on the natural keys of their three entities, so
+        conflicts are found before the dimensions are merged.
+        """
+        lines = self.accepted()
+        keyed = lines.select(
+            F.concat_ws("|", *merge.CRAFTSMAN.key).alias("craftsman_id"),
+            F.concat_ws("|", *[F.col(c).cast("string") for c in merge.PRODUCT.key]).alias("product_id"),
+            F.concat_ws("|", *merge.CUSTOMER.key).alias("customer_id"),
+            "order_created_date",
+            "order_completion_date",
+            "order_status",
+            F.col("order_id").alias("source_order_id"),
+        )
+        return keyed
+
     def resolved(self) -> DataFrame:
         """Accepted lines with surrogate ids from the current dimensions."""
         wh = self.warehouse()

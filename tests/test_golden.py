@@ -170,3 +170,32 @@ def test_empty_delta_writes_nothing(golden, spark):
 
 def test_lines_are_the_19_columns():
     assert len(LINE_COLS) == 19
+
+
+def test_duplicate_fact_key_stops_a_strict_load(spark):
+    import pytest as _pytest
+
+    from kilnmart.plans.load import DuplicateKeys
+
+    root = tempfile.mkdtemp(prefix="strict-")
+    # Made-up conflict: order 1 sent twice with two statuses.
+    twice = BATCH_1 + [line(1, "C1", "Vase", "A", D(2024, 1, 5), D(2024, 1, 8), "delivery")]
+    write_inputs(spark, f"{root}/in", twice)
+    install_warehouse(spark, given_tables(f"{root}/in"), f"{root}/wh")
+    load = WarehouseLoad(spark, given_tables(f"{root}/in"), f"{root}/wh", T1, on_duplicate="error")
+    with _pytest.raises(DuplicateKeys):
+        load.run()
+    assert read_warehouse(spark, TableSet(f"{root}/wh")).f_order.count() == 0
+
+
+def test_reset_empties_report_and_log(golden, spark):
+    from kilnmart.plans.mart import reset_mart
+
+    *_, store, wh_root = golden
+    root = tempfile.mkdtemp(prefix="reset-")
+    build_mart(spark, read_warehouse(spark, TableSet(wh_root)), root)
+    reset_mart(spark, root)
+    fresh = MartStore(spark, root)
+    assert fresh.read().count() == 0 and fresh.read_log().count() == 0
+    refresh_mart(spark, read_warehouse(spark, TableSet(wh_root)), root)
+    assert {k: v[1:] for k, v in report(fresh).items()} == {k: v[1:] for k, v in report(store).items()}
