@@ -31,6 +31,9 @@ def test_reports_use_no_unpartitioned_window_over_rows(spark):
     folder = scale_dir("0.01")
     for job in ["top_craftsmen_monthly", "top_products_per_category", "customer_cohort_retention",
                 "daily_orders_rolling", "craftsman_monthly_report", "monthly_money"]:
-        plan = plan_of(getattr(reports, job)(spark, folder))
-        assert "SinglePartition" not in plan, job
-        assert "Python" not in plan, job
+        lines = plan_of(getattr(reports, job)(spark, folder)).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                # Only keyless partial aggregates (one row per partition) may meet in one task.
+                assert "Aggregate(keys=[]" in lines[i + 1], (job, lines[i + 1])
+        assert not any("Python" in line for line in lines), job
