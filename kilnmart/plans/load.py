@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ class WarehouseLoad:
     def tables(self) -> TableSet:
         return TableSet(self.root)
 
-    @property
+    @cached_property
     def journal(self) -> Journal:
         return Journal(self.spark, f"{self.root}/_journal")
 

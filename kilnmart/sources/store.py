@@ -69,7 +69,11 @@ def write_partitions(df: DataFrame, path: str, column: str) -> None:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a table that may not exist yet; a missing one reads as empty."""
+    """Read a table that may not exist yet; a missing one reads as empty.
+
+    Planning an empty read lists the folder, which fails for a missing path
+    without reading any data.
+    """
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
@@ -79,25 +83,30 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 class Journal:
-    """Finished phases of multi-step jobs, one appended row per phase."""
+    """Finished phases of multi-step jobs, one appended row per phase.
+
+    The journal is read once per object and then kept up to date in memory:
+    within a run this object is its only writer, and a rerun reads it afresh.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._done: set[tuple[str, str, str]] | None = None
+
+    def _entries(self) -> set[tuple[str, str, str]]:
+        if self._done is None:
+            rows = read_or_empty(self.spark, self.path, JOURNAL_SCHEMA).collect()
+            self._done = {(r.job_id, r.step, r.phase) for r in rows}
+        return self._done
 
     def phases(self, job_id: str, step: str) -> set[str]:
-        rows = (
-            read_or_empty(self.spark, self.path, JOURNAL_SCHEMA)
-            .where((F.col("job_id") == job_id) & (F.col("step") == step))
-            .select("phase")
-            .distinct()
-            .collect()
-        )
-        return {r.phase for r in rows}
+        return {p for j, s, p in self._entries() if j == job_id and s == step}
 
     def mark(self, job_id: str, step: str, phase: str) -> None:
         row = self.spark.createDataFrame([(job_id, step, phase, True)], JOURNAL_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.path)
+        self._entries().add((job_id, step, phase))
 
     def finished(self, job_id: str, step: str) -> bool:
         return "published" in self.phases(job_id, step)
