@@ -2,7 +2,7 @@
 returns a DataFrame over the tables ``<folder>/<name>.parquet``.
 
 These jobs only read. The customer report jobs that write the report live in
-``kilnmart.plans.mart_jobs``.
+``kilnmart.plans.mart_jobs``; the load jobs in ``kilnmart.plans.load_jobs``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnmart.operators import analytics, approx, report, resolution
+from kilnmart.operators import analytics, approx, models, report, resolution
 from kilnmart.operators.delta import (
     affected_history as history_of_affected,
 )
@@ -24,7 +24,8 @@ from kilnmart.operators.delta import (
 from kilnmart.operators.keys import assign_ids
 from kilnmart.operators.star import known_customers, order_detail as flatten, order_units
 from kilnmart.schemas import MART_COLS, MART_GROUP
-from kilnmart.sources.tables import Warehouse, given_tables, read_warehouse
+from kilnmart.sources.conform import accepted_lines, union_sources
+from kilnmart.sources.tables import Warehouse, given_tables, read_feeds, read_warehouse
 
 from kilnmart.operators.delta import EPOCH, facts_of_groups
 
@@ -220,3 +221,25 @@ def approx_median_completion_by_month(spark: SparkSession, folder: str) -> DataF
 
 def customer_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.customer_clusters(warehouse(spark, folder).d_customer)
+
+
+# ---- learned models -----------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments(units_of(warehouse(spark, folder)))
+
+
+def completion_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and actual completion days of the held-out orders."""
+    return models.completion_days_predictions(units_of(warehouse(spark, folder)))
+
+
+def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories learned from d_product, applied to the products of the feeds."""
+    wh = warehouse(spark, folder)
+    lines = accepted_lines(union_sources(read_feeds(spark, given_tables(folder))))
+    listings = lines.select(
+        "product_name", "product_description", "product_price", "product_type"
+    ).distinct()
+    return models.classify_listings(wh.d_product, listings)
