@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kilnmart.schemas import F_ORDER_COLS, FEED_SCHEMAS, FEEDS, WAREHOUSE_SCHEMAS
@@ -61,10 +62,21 @@ class Warehouse:
     d_product: DataFrame
     d_customer: DataFrame
     f_order: DataFrame
+    # The fact with its ``order_month`` partition column (NULL when the fact
+    # is one unpartitioned file), for reads that can skip whole months.
+    f_order_by_month: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def fact_of_months(self, months: list[str]) -> DataFrame:
+        """Fact rows created in the given months; a partitioned fact reads only those."""
+        if self.f_order_by_month is None:
+            return self.f_order
+        stored = self.f_order_by_month
+        in_months = F.col(ORDER_MONTH).isin(months) | F.col(ORDER_MONTH).isNull()
+        return stored.where(in_months).select(*F_ORDER_COLS)
+
 
 def read_warehouse(spark: SparkSession, tables: TableSet) -> Warehouse:
     """Read the three dimensions and the fact.
@@ -76,7 +88,8 @@ def read_warehouse(spark: SparkSession, tables: TableSet) -> Warehouse:
         name: read_table(spark, tables, name, WAREHOUSE_SCHEMAS[name])
         for name in ("d_craftsman", "d_product", "d_customer")
     }
-    return Warehouse(f_order=read_stored_fact(spark, tables).select(*F_ORDER_COLS), **dims)
+    stored = read_stored_fact(spark, tables)
+    return Warehouse(f_order=stored.select(*F_ORDER_COLS), f_order_by_month=stored, **dims)
 
 
 def read_stored_fact(spark: SparkSession, tables: TableSet) -> DataFrame:
