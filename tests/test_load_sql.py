@@ -55,3 +55,16 @@ def test_load_job_matches_reference_sql(spark, job):
 def test_job_matches_reference_sql_on_odd_rows(spark, job):
     folder = scale_dir("0.001").replace("sf0.001", "odd")
     assert_same_rows(getattr(load_jobs, job)(spark, folder), folder, reference_sql(job))
+
+
+def test_replaying_a_batch_adds_nothing(spark):
+    folder = scale_dir("0.001")
+    after_one = {
+        r.table: r.rows_total for r in load_jobs.merge_touch_changed(spark, folder).collect()
+    }
+    always = {r.table: r for r in load_jobs.load_replay(spark, folder, "always").collect()}
+    changed = {r.table: r for r in load_jobs.load_replay(spark, folder, "changed").collect()}
+    for table, total in after_one.items():
+        assert always[table].rows_total == changed[table].rows_total == total
+        assert changed[table].rows_restamped == 0
+        assert always[table].rows_restamped > 0
