@@ -1,0 +1 @@
+"""DataFrame operators: pure functions from DataFrames to DataFrames."""

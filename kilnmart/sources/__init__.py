@@ -1,0 +1 @@
+"""Reading feeds and warehouse tables, conforming feeds, and resumable writes."""

@@ -21,7 +21,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kilnmart.schemas import JOURNAL_SCHEMA
 

@@ -1,0 +1 @@
+"""Structured Streaming versions of the load and the report."""
