@@ -18,15 +18,24 @@ from kilnmart.operators.report import gross, median_days, top_by_count
 def craftsman_monthly_report(units: DataFrame, craftsmen: DataFrame) -> DataFrame:
     """Per craftsman and month: earnings after fee, fee, counts, mean price,
     median completion days, top category and distinct customers."""
-    metrics = units.groupBy("craftsman_id", "report_period").agg(
+    group = ["craftsman_id", "report_period"]
+    metrics = units.groupBy(*group).agg(
         gross(),
         F.count(F.lit(1)).alias("count_order"),
         median_days().alias("median_time_order_completed"),
         top_by_count("product_type").alias("top_product_category"),
-        F.count_distinct("customer_id").alias("count_customers"),
         F.count_if(F.col("order_status") == "done").alias("count_order_done"),
         F.count_if(F.col("order_status") != "done").alias("count_order_not_done"),
     )
+    # Distinct customers in their own two-level aggregation: mixed with the
+    # median and mode above, a distinct count would duplicate every row first.
+    customers = (
+        units.select(*group, "customer_id")
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("count_customers"))
+    )
+    metrics = metrics.join(customers, group)
     craftsman_money, platform_money = fee_split(F.col("gross"))
     return metrics.join(
         craftsmen.select("craftsman_id", "craftsman_name", "craftsman_email"), "craftsman_id"
