@@ -32,6 +32,7 @@ def assign_ids(
     id_col: str,
     start: int = 0,
     partitions: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering ``rows`` from ``start + 1`` in ascending key order.
 
@@ -41,11 +42,15 @@ def assign_ids(
     Partition numbers and positions are materialised once before counting:
     two evaluations of a range shuffle need not agree (sampled bounds, and
     adaptive execution may coalesce each differently), which would give
-    duplicate ids. Feed it stored rows so that materialising is cheap.
+    duplicate ids. Range sampling reads the input once more, so an input
+    that is not ``stored`` (a plain file scan) is materialised first rather
+    than computed twice.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [(F.col(k) if isinstance(k, str) else k).asc_nulls_first() for k in key]
+    if not stored:
+        rows = cut_lineage(rows)
     tagged = cut_lineage(
         rows.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -77,5 +82,5 @@ def fill_ids(rows: DataFrame, key: list[str], id_col: str) -> DataFrame:
     start = rows.agg(F.coalesce(F.max(ID_BASE), F.lit(0)).alias("b")).first()["b"]
     old = rows.where(F.col(id_col).isNotNull()).select(*cols)
     new = rows.where(F.col(id_col).isNull()).drop(id_col, ID_BASE)
-    numbered = assign_ids(new, key, id_col, start)
+    numbered = assign_ids(new, key, id_col, start, stored=True)
     return old.unionByName(numbered.select(*cols))
