@@ -200,26 +200,3 @@ def merge_touch_changed(spark: SparkSession, folder: str) -> DataFrame:
     load = prepared_load(spark, folder, "merge_touch_changed", "changed")
     load.run()
     return _stamp_report(load, load.load_ts, "rows_stamped")
-
-
-# ---- warehouse checks -----------------------------------------------------
-
-
-def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.orphan_facts(read_warehouse(spark, given_tables(folder)))
-
-
-def invalid_order_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.invalid_order_dates(read_warehouse(spark, given_tables(folder)).f_order)
-
-
-def duplicate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_fact_keys(read_warehouse(spark, given_tables(folder)).f_order)
-
-
-def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_dimension_keys(read_warehouse(spark, given_tables(folder)))
-
-
-def customer_twins(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_twins(read_warehouse(spark, given_tables(folder)).d_customer)

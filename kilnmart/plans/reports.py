@@ -12,23 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnmart.operators import analytics, approx, models, report, resolution
-from kilnmart.operators.delta import (
-    affected_history as history_of_affected,
-)
-from kilnmart.operators.delta import (
-    delta_facts,
-    delta_orders,
-    delta_stamp,
-)
+from kilnmart.operators import analytics, approx, models, quality, report, resolution
+from kilnmart.operators.delta import EPOCH, delta_facts, delta_orders, delta_stamp, facts_of_groups
+from kilnmart.operators.delta import affected_history as history_of_affected
 from kilnmart.operators.keys import assign_ids
-from kilnmart.operators.star import known_customers, order_detail as flatten, order_units
+from kilnmart.operators.star import known_customers, order_units
+from kilnmart.operators.star import order_detail as flatten
 from kilnmart.schemas import MART_COLS, MART_GROUP
 from kilnmart.sources.conform import accepted_lines, union_sources
 from kilnmart.sources.tables import Warehouse, given_tables, read_feeds, read_warehouse
 
-from kilnmart.operators.delta import EPOCH, facts_of_groups
-
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return read_warehouse(spark, given_tables(folder))
@@ -243,3 +236,26 @@ def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
         "product_name", "product_description", "product_price", "product_type"
     ).distinct()
     return models.classify_listings(wh.d_product, listings)
+
+
+# ---- warehouse checks -----------------------------------------------------
+
+
+def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_facts(warehouse(spark, folder))
+
+
+def invalid_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invalid_order_dates(warehouse(spark, folder).f_order)
+
+
+def duplicate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_fact_keys(warehouse(spark, folder).f_order)
+
+
+def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_dimension_keys(warehouse(spark, folder))
+
+
+def customer_twins(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_twins(warehouse(spark, folder).d_customer)

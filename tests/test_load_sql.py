@@ -2,7 +2,7 @@
 
 import pytest
 
-from kilnmart.plans import load_jobs, reference_sql
+from kilnmart.plans import load_jobs, reference_sql, reports
 from tests.conftest import assert_same_rows, scale_dir
 
 READ_ONLY = [
@@ -42,7 +42,8 @@ LOADING = [
 @pytest.mark.parametrize("job", READ_ONLY)
 def test_feed_job_matches_reference_sql(spark, job, sf):
     folder = scale_dir(sf)
-    assert_same_rows(getattr(load_jobs, job)(spark, folder), folder, reference_sql(job))
+    module = load_jobs if hasattr(load_jobs, job) else reports
+    assert_same_rows(getattr(module, job)(spark, folder), folder, reference_sql(job))
 
 
 @pytest.mark.parametrize("job", LOADING)
@@ -54,7 +55,8 @@ def test_load_job_matches_reference_sql(spark, job):
 @pytest.mark.parametrize("job", ["load_warehouse", "source_intake_report", "customer_twins"])
 def test_job_matches_reference_sql_on_odd_rows(spark, job):
     folder = scale_dir("0.001").replace("sf0.001", "odd")
-    assert_same_rows(getattr(load_jobs, job)(spark, folder), folder, reference_sql(job))
+    module = load_jobs if hasattr(load_jobs, job) else reports
+    assert_same_rows(getattr(module, job)(spark, folder), folder, reference_sql(job))
 
 
 def test_replaying_a_batch_adds_nothing(spark):
