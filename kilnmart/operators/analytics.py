@@ -34,8 +34,14 @@ def craftsman_monthly_report(units: DataFrame, craftsmen: DataFrame) -> DataFram
         .distinct()
         .groupBy(*group)
         .agg(F.count(F.lit(1)).alias("count_customers"))
+        .withColumnRenamed("craftsman_id", "_c")
+        .withColumnRenamed("report_period", "_p")
     )
-    metrics = metrics.join(customers, group)
+    # NULL-safe on both keys, so a group with a NULL month keeps its count.
+    same_group = F.col("craftsman_id").eqNullSafe(F.col("_c")) & F.col(
+        "report_period"
+    ).eqNullSafe(F.col("_p"))
+    metrics = metrics.join(customers, same_group).drop("_c", "_p")
     craftsman_money, platform_money = fee_split(F.col("gross"))
     return metrics.join(
         craftsmen.select("craftsman_id", "craftsman_name", "craftsman_email"), "craftsman_id"
