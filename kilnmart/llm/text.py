@@ -110,3 +110,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
         return x ^ (x >> np.uint64(31))
+
+
+def holders_of(codes: np.ndarray, rows: np.ndarray, count: int, distinct: int) -> tuple[np.ndarray, ...]:
+    """Which of ``count`` rows hold each code, sorted by code.
+
+    Returns the holding rows, the times each holds it, its code, and how many
+    rows hold each of the ``distinct`` codes.
+    """
+    entries, times = np.unique(codes.astype(np.int64) * count + rows, return_counts=True)
+    code = entries // count
+    return entries % count, times, code, np.bincount(code, minlength=distinct)

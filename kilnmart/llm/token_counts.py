@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kilnmart.llm.text import coded, hashes_of, slices, spans_of, whole_texts, words_of
+from kilnmart.llm.text import coded, hashes_of, holders_of, slices, spans_of, whole_texts, words_of
 
 # A word in more than this share of a batch's documents is counted in place.
 COMMON_SHARE = 1 / 64
@@ -72,10 +72,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch], tokenizer_json: str, buckets:
         chunk = (part << 32) + number
         words, rows = words_of(batch["text"])
         codes, distinct = coded(words)
-        # One entry per word and document, sorted by word.
-        entries, times = np.unique(codes.astype(np.int64) * count + rows, return_counts=True)
-        holder, code = (entries % count).astype(np.int32), entries // count
-        holders = np.bincount(code, minlength=len(distinct))
+        holder, times, code, holders = holders_of(codes, rows, count, len(distinct))
         common = holders > max(1, count * COMMON_SHARE)
         sizes = np.zeros(len(distinct), np.int64)
         sizes[common] = sizes_of(tokenizer, distinct.filter(pa.array(common)).to_pylist())
