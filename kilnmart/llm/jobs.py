@@ -10,10 +10,20 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnmart.llm import packing, sharding, simhash, token_counts
+from kilnmart.llm import (
+    decontamination,
+    licenses,
+    packing,
+    personal_data,
+    quality,
+    scoring,
+    sharding,
+    simhash,
+    token_counts,
+)
 
 MODEL_TOKENIZER = "byte_bpe_50k.json"
 CAPTION_TOKENIZER = "word_bpe_49k.json"
@@ -70,3 +80,45 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and credentials in every document: counts, and places as kind:start:end."""
+    found = personal_data.find_personal_data(documents(spark, folder).select("doc_id", "text"))
+
+    def places(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in personal_data.BASE_KINDS),
+        F.sha2(places("base_spans"), 256).alias("base_sha256"),
+        places("spans").alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document; a fifth of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return scoring.score_documents(documents(spark, folder), held_out)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality rules' figures and verdict for every document."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality.judge(documents(spark, folder), quality.trusted_ids(labels))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return decontamination.find_leaks(
+        documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan(documents(spark, folder))
