@@ -39,9 +39,9 @@ BLOCK = 448
 EXTRA_DIMENSIONS = 32
 # Terms in more than this share of all windows are left out of the vectors,
 # but for the rarest terms of each passage.
-COMMON_SHARE = 0.02
+COMMON_SHARE = 0.002
 RAREST_TERMS = 8
-LEAST_COSINE = 0.35
+LEAST_COSINE = 0.25
 LEAST_SHARED = 0.8
 ANSWER_WORDS = 3
 
@@ -97,6 +97,19 @@ def steps_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(fresh) - 1, rows[fresh]
 
 
+def summed_rows(table: np.ndarray, codes: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """Sum the rows of ``table`` named by ``codes`` for each owner; owners are sorted.
+
+    Every round adds one row to each owner that has one left.
+    """
+    sums = np.zeros((count, table.shape[1]), table.dtype)
+    rank = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    order = np.argsort(rank, kind="stable")
+    for part in np.split(order, np.cumsum(np.bincount(rank))[:-1]) if len(rank) else []:
+        sums[owners[part]] += table[codes[part]]
+    return sums
+
+
 def _summed(docs: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.Array], None]) -> np.ndarray:
     """Let ``add`` change a matrix for all texts, and sum the tasks' matrices by row."""
 
@@ -170,13 +183,10 @@ def latent_space(docs: DataFrame, passages: list[Passage]) -> Space:
         codes, window = codes[known], window[known]
         if not len(codes):
             return
-        starts = np.flatnonzero(np.diff(window, prepend=-1))
-        sums = np.add.reduceat(weighted[codes], starts)
-        owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(codes))))
-        order = np.argsort(codes, kind="stable")
-        firsts = np.flatnonzero(np.diff(codes[order], prepend=-1))
-        own = codes[order][firsts]
-        total[own] += weights[own, None] * np.add.reduceat(sums[owner[order]], firsts)
+        owner = np.cumsum(np.diff(window, prepend=window[0]) > 0)
+        sums = summed_rows(weighted, codes, owner, owner[-1] + 1)
+        for i, values in enumerate(np.ascontiguousarray(sums.T)):
+            total[:, i] += weights * np.bincount(codes, weights=values[owner], minlength=len(weights))
 
     # The passages are rows of the matrix like the corpus windows, weighted up
     # so that a passage the corpus hardly holds keeps a direction of its own.
@@ -223,9 +233,7 @@ def search(space: Space, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
     if not len(known):
         return found
     step, owner = steps_of(rows)
-    starts = np.flatnonzero(np.diff(step[known], prepend=-1))
-    sums = np.zeros((len(owner) + WINDOW_STEPS, space.basis.shape[1]), np.float32)
-    sums[step[known][starts]] = np.add.reduceat(space.basis[places[known]], starts)
+    sums = summed_rows(space.basis, places[known], step[known], len(owner) + WINDOW_STEPS)
     norms = np.zeros(len(owner) + WINDOW_STEPS)
     norms[: len(owner)] = np.bincount(step, weights=space.weights[codes] ** 2, minlength=len(owner))
     owners = np.append(owner, np.full(WINDOW_STEPS, -1))
@@ -238,16 +246,19 @@ def search(space: Space, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
             same = owners[block + i] == owners[block]
             vectors[same] += sums[block[same] + i]
             norm[same] += norms[block[same] + i]
-        cosines = vectors @ space.queries / np.sqrt(np.maximum(norm, 1e-9))[:, None]
+        # No cosine exceeds the part of the window that lies in the latent space.
+        near = np.einsum("ij,ij->i", vectors, vectors) >= LEAST_COSINE**2 * np.maximum(norm, 1e-9)
+        block, vectors, norm = block[near], vectors[near], norm[near]
+        cosines = vectors @ space.queries / np.sqrt(norm)[:, None]
         for w, p in zip(*np.nonzero(cosines >= LEAST_COSINE)):
             row, passage = int(owner[block[w]]), space.passages[p].words
             if (row, int(p)) in found:
                 continue
             at = bounds[row] + (block[w] - first[block[w]]) * STEP
             a, b = max(bounds[row], at - len(passage)), min(bounds[row + 1], at + WINDOW_STEPS * STEP + len(passage))
-            near = words.slice(int(a), int(b - a)).to_pylist()
-            shared = common_words(passage, near) / len(passage)
-            if shared >= LEAST_SHARED and len(space.answers[p] & set(near)) > len(space.answers[p]) / 2:
+            around = words.slice(int(a), int(b - a)).to_pylist()
+            shared = common_words(passage, around) / len(passage)
+            if shared >= LEAST_SHARED and len(space.answers[p] & set(around)) > len(space.answers[p]) / 2:
                 found[row, int(p)] = float(cosines[w, p]), shared
     return found
 
