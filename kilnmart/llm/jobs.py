@@ -19,6 +19,7 @@ from kilnmart.llm import (
     packing,
     personal_data,
     quality,
+    repeats,
     scoring,
     sharding,
     simhash,
@@ -122,3 +123,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 100 bytes that stand earlier are removed."""
+    cleaned = repeats.remove_repeats(documents(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

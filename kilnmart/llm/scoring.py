@@ -79,8 +79,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         for row in chunk.select(["counts", "holders", "holder", "times"]).to_pylist():
             if row["counts"] is None:
                 continue
-            count = np.repeat(np.frombuffer(row["counts"], np.int64), np.frombuffer(row["holders"], np.int32))
-            rows, times = (np.frombuffer(row[c], np.int32) for c in ("holder", "times"))
+            count = np.repeat(np.frombuffer(row["counts"], np.int64), np.frombuffer(row["holders"], np.uint16))
+            rows, times = np.frombuffer(row["holder"], np.uint16), np.frombuffer(row["times"], np.int32)
             logs += np.bincount(rows, weights=times * np.log10(count + 0.5), minlength=len(logs))
             seen += np.bincount(rows, weights=times * (count > 0), minlength=len(logs)).astype(np.int64)
         return pa.table(
@@ -119,8 +119,10 @@ def _lists(batch: pa.RecordBatch, chunk: int, buckets: int, score: np.ndarray) -
     for b in np.flatnonzero(np.diff(cuts)).tolist():
         own = order[cuts[b] : cuts[b + 1]]
         places = spans_of(first[own], holders[own])
-        lists = (x.astype(np.int32).tobytes() for x in (holders[own], holder[places], times[places]))
-        out.append((chunk, b, hashes[own].tobytes(), trained[own].tobytes(), *lists))
+        lists = (trained, np.int32), (holders, np.uint16)
+        entries = (holder, np.uint16), (times, np.int32)
+        data = [x[own].astype(t) for x, t in lists] + [x[places].astype(t) for x, t in entries]
+        out.append((chunk, b, hashes[own].tobytes(), *(x.tobytes() for x in data)))
     types = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
     columns = [pa.array(c, t) for c, t in zip(zip(*out), types)]
     sizes = np.bincount(rows, minlength=count) + 1
@@ -132,7 +134,7 @@ def _lists(batch: pa.RecordBatch, chunk: int, buckets: int, score: np.ndarray) -
 def _counts(bucket: pa.Table) -> pa.Table:
     """Training counts of one bucket's words, in the order of each list."""
     lists = [np.frombuffer(x, np.uint64) for x in bucket["words"].to_pylist()]
-    trained = np.concatenate([np.frombuffer(x, np.int64) for x in bucket["trained"].to_pylist()])
+    trained = np.concatenate([np.frombuffer(x, np.int32) for x in bucket["trained"].to_pylist()])
     distinct, owner = np.unique(np.concatenate(lists), return_inverse=True)
     total = np.bincount(owner, weights=trained, minlength=len(distinct)).astype(np.int64)
     answers = np.split(total[owner], np.cumsum([len(x) for x in lists])[:-1])

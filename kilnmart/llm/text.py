@@ -18,6 +18,8 @@ from kilnmart.sources.store import work_folder
 
 # Text bytes handled at once; a longer single text is handled alone.
 BATCH_BYTES = 8 << 20
+# Rows handled at once, so that a row's number fits into two bytes.
+BATCH_ROWS = (1 << 16) - 1
 
 
 def whole_texts(docs: DataFrame, *columns: str) -> DataFrame:
@@ -32,7 +34,8 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterat
             continue
         lengths = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)
         group = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
-        cuts = np.flatnonzero(np.diff(group)) + 1
+        crowd = np.arange(batch.num_rows) // BATCH_ROWS
+        cuts = np.flatnonzero(np.diff(group) | np.diff(crowd)) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             yield batch.slice(start, end - start)
 

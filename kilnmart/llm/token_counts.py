@@ -88,8 +88,8 @@ def _word_lists(batches: Iterator[pa.RecordBatch], tokenizer_json: str, buckets:
             own = order[cuts[b] : cuts[b + 1]]
             places = spans_of(first[own], holders[own])
             names = "\n".join(distinct.take(pa.array(own)).to_pylist()).encode()
-            lists = (holders[own], holder[places], times[places])
-            out.append((chunk, b, names, *(x.astype(np.int32).tobytes() for x in lists), b""))
+            lists = (holders[own], np.uint16), (holder[places], np.uint16), (times[places], np.int32)
+            out.append((chunk, b, names, *(x.astype(t).tobytes() for x, t in lists), b""))
         rest = [None] * (len(out) - 1)
         types = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
         columns = [pa.array(c, t) for c, t in zip(zip(*out), types)]
@@ -114,10 +114,10 @@ def _sums(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa
             words = row["words"].decode().split("\n")
             new = [w for w in words if w not in known]
             known.update(zip(new, sizes_of(tokenizer, new).tolist()))
-            size = np.repeat([known[w] for w in words], np.frombuffer(row["holders"], np.int32))
-            rows = np.frombuffer(row["holder"], np.int32)
+            size = np.repeat([known[w] for w in words], np.frombuffer(row["holders"], np.uint16))
+            rows = np.frombuffer(row["holder"], np.uint16)
             total = np.bincount(rows, weights=size * np.frombuffer(row["times"], np.int32))
-            holder.append((some := np.flatnonzero(total)).astype(np.int32).tobytes())
+            holder.append((some := np.flatnonzero(total)).astype(np.uint16).tobytes())
             sums.append(total[some].astype(np.int64).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch["chunk"], pa.array(holder, pa.binary()), pa.array(sums, pa.binary()), batch["doc_ids"], batch["n_bytes"]],
@@ -131,6 +131,6 @@ def _by_document(chunk: pa.Table) -> pa.Table:
     doc_ids, n_bytes = (own[c].combine_chunks().flatten() for c in ("doc_ids", "n_bytes"))
     total = np.zeros(len(doc_ids), np.int64)
     for holder, sums in zip(chunk["holder"].to_pylist(), chunk["sums"].to_pylist()):
-        rows = np.frombuffer(holder, np.int32) if holder else slice(None)
+        rows = np.frombuffer(holder, np.uint16) if holder else slice(None)
         total[rows] += np.frombuffer(sums, np.int64)
     return pa.table({"doc_id": doc_ids, "n_bytes": n_bytes, "n_tokens": total})
