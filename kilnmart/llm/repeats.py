@@ -7,13 +7,19 @@ strings are judged on the texts as given.
 Sorting every suffix of a corpus is out of reach, so a difference cover picks
 some: for any two places there is a shift below ``PERIOD`` that takes both to a
 picked place. Two equal strings therefore share a picked window of
-``length - PERIOD + 1`` bytes. First only picked windows are named (by hash)
-and the names dealt out and counted; then the strings next to a repeated name
-are named in full, sorted, and neighbours of equal name compared by place.
+``length - PERIOD + 1`` bytes. The work has three steps over packed chunks of
+documents:
 
-Documents are handled in chunks. A chunk sends each name once, with its first
-place, so a line that stands in every document is no heavier than others, and
-gets one bit back for each name it sent.
+1. Name the picked windows and find which of them stand twice. Name also the
+   segments between places that the text itself marks: where a whole segment
+   stands earlier, so does every string in it, and copies end here.
+2. Name the strings that hold a repeated window, outside settled segments, sort
+   the names and compare neighbours by place. A string's first place is never in
+   a settled segment, so it is always among these.
+3. Remove the bytes of all strings that stand earlier.
+
+A chunk sends each name once, with its first place, so a line that stands in
+every document is no heavier than others, and gets one bit back for each name.
 
 Two different strings share a 64-bit name about once in ten to the nineteenth
 pairs. Defined cases: a missing text is empty; rows without ``doc_id`` come
@@ -23,13 +29,15 @@ an empty table gives no rows.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnmart.llm.text import BATCH_BYTES, mixed, stored, strings
+from kilnmart.llm.text import map_texts, mixed, stored, strings
 
 LENGTH = 100
 PERIOD = 57
@@ -38,94 +46,163 @@ COVER = [0, 1, 3, 13, 32, 36, 43, 52]
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 LAST = (1 << 63) - 1
+# One place in so many starts a segment.
+SEGMENT = 128
+# Text bytes of a chunk; a longer text is a chunk of its own.
+CHUNK_BYTES = 4 << 20
+# Text bytes behind each bucket of names, at most.
+BUCKET_BYTES = 32 << 20
 
-
-def names_of(raw: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name for the string of ``length`` bytes at each start."""
-    with np.errstate(over="ignore"):
-        powers, inverses = (
-            np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(raw), x, np.uint64)])) for x in (BASE, INVERSE)
-        )
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((raw + np.uint64(1)) * powers[:-1])])
-        return mixed((sums[starts + length] - sums[starts]) * inverses[starts])
+WINDOWS, SEGMENTS, STRINGS = range(3)
+SENT = "chunk long, step int, bucket long, names binary, owners binary, places binary"
+ANSWERED = "chunk long, step int, bucket long, bits binary"
 
 
 class Chunk:
     """The documents of a chunk in their order, as one run of bytes."""
 
-    def __init__(self, docs: pa.Table, length: int):
-        self.docs = docs.sort_by([("place", "ascending"), ("tie", "ascending")])
+    def __init__(self, packed: pa.Table, length: int, buckets: int):
+        self.number = packed["chunk"][0].as_py()
+        self.docs = pa.ipc.open_stream(packed["docs"][0].as_buffer()).read_all()
         self.length = length
+        self.buckets = buckets
         self.raw, self.offsets = strings(self.docs["text"].combine_chunks())
-        self.owner = np.repeat(np.arange(len(self.docs)), np.diff(self.offsets))
-        self.left = self.offsets[1:][self.owner] - np.arange(len(self.raw))
-        self.within = np.arange(len(self.raw)) - self.offsets[:-1][self.owner]
-
-    def picked(self) -> np.ndarray:
-        """Starts of the windows that the difference cover picks."""
-        return np.flatnonzero(np.isin(self.within % PERIOD, COVER) & (self.left > self.length - PERIOD))
-
-    def near(self, picked: np.ndarray) -> np.ndarray:
-        """Starts of whole strings that hold one of the windows given."""
-        change = np.zeros(len(self.raw) + 1, np.int64)
-        first = np.maximum(picked - PERIOD + 1, self.offsets[:-1][self.owner[picked]])
-        np.add.at(change, first, 1)
-        np.add.at(change, picked + 1, -1)
-        return np.flatnonzero((np.cumsum(change)[:-1] > 0) & (self.left >= self.length))
-
-
-def _sent(chunk: Chunk, starts: np.ndarray, names: np.ndarray, number: int, buckets: int) -> pa.Table:
-    """Each distinct name once with the document it first stands in, in lists by bucket."""
-    own, first = np.unique(names, return_index=True)
-    owner = chunk.owner[starts[first]]
-    bucket = (own % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    used = np.flatnonzero(np.diff(cuts)).tolist()
-    parts = [order[cuts[b] : cuts[b + 1]] for b in used]
-    place, tie = (chunk.docs[c].to_numpy() for c in ("place", "tie"))
-    binary = [[x[owner[p]].tobytes() for p in parts] for x in (place, tie)]
-    return pa.table(
-        {
-            "chunk": pa.array([number] * len(used), pa.int64()),
-            "bucket": pa.array(used, pa.int64()),
-            "names": pa.array([own[p].tobytes() for p in parts], pa.binary()),
-            "place": pa.array(binary[0], pa.binary()),
-            "tie": pa.array(binary[1], pa.binary()),
-        }
-    )
+        self.owner = np.repeat(np.arange(len(self.docs), dtype=np.int32), np.diff(self.offsets))
+        place = np.arange(len(self.raw), dtype=np.int32)
+        self.left = self.offsets[1:].astype(np.int32)[self.owner] - place
+        self.within = place - self.offsets[:-1].astype(np.int32)[self.owner]
+        with np.errstate(over="ignore"):
+            powers = np.cumprod(np.full(len(self.raw), BASE, np.uint64)) * np.uint64(INVERSE)
+            self.sums = np.concatenate([[np.uint64(0)], np.cumsum((self.raw + np.uint64(1)) * powers)])
+            self.inverses = np.cumprod(np.full(len(self.raw), INVERSE, np.uint64)) * np.uint64(BASE)
+
+    def names(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        """A 64-bit name for the string of ``length`` bytes at each start."""
+        with np.errstate(over="ignore"):
+            return mixed((self.sums[starts + length] - self.sums[starts]) * self.inverses[starts])
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and names of the windows that the difference cover picks."""
+        covered = np.isin(np.arange(PERIOD), COVER)
+        starts = np.flatnonzero(covered[self.within % PERIOD] & (self.left > self.length - PERIOD))
+        return starts, self.names(starts, self.length - PERIOD + 1)
+
+    def segments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and names of segments: runs of strings between marked places."""
+        mark = np.zeros(len(self.raw), np.uint32)
+        for i in range(4):
+            mark[: len(self.raw) - i] += self.raw[i:].astype(np.uint32) << np.uint32(8 * i)
+        mark = (mark * np.uint32(0x9E3779B1)) >> np.uint32(16)
+        starts = np.flatnonzero(((mark % SEGMENT == 0) | (self.within == 0)) & (self.left >= self.length))
+        ends = np.minimum(np.append(starts[1:], len(self.raw)), starts + self.left[starts] - self.length + 1)
+        return starts, ends, self.names(starts, ends - starts + self.length - 1)
+
+    def near(self, windows: np.ndarray) -> np.ndarray:
+        """Which places start a whole string that holds one of the windows given."""
+        first = np.maximum(windows - PERIOD + 1, self.offsets[:-1][self.owner[windows]])
+        return self.covered(first, windows + 1) & (self.left >= self.length)
+
+    def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which places lie in one of the ranges given."""
+        size = len(self.raw) + 1
+        change = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
+        return np.cumsum(change)[:-1] > 0
+
+    def send(self, step: int, names: np.ndarray, starts: np.ndarray) -> pa.Table:
+        """Each distinct name once, with the document it first stands in, in lists by bucket.
+
+        Windows need no place, and half a name: a false match costs only work.
+        """
+        own, first = np.unique(names, return_index=True)
+        order, cuts = _dealt(own, self.buckets)
+        used = np.flatnonzero(np.diff(cuts)).tolist()
+        owner = self.owner[starts[first]]
+        keys = np.stack([self.docs[c].to_numpy() for c in ("place", "tie")], axis=1)
+        rows = []
+        for bucket in used:
+            part = order[cuts[bucket] : cuts[bucket + 1]]
+            if step == WINDOWS:
+                rows.append(((own[part] >> np.uint64(32)).astype(np.uint32).tobytes(), b"", b""))
+            else:
+                holders, at = np.unique(owner[part], return_inverse=True)
+                rows.append((own[part].tobytes(), at.astype(np.uint16).tobytes(), keys[holders].tobytes()))
+        return pa.table(
+            {
+                "chunk": pa.array([self.number] * len(used), pa.int64()),
+                "step": pa.array([step] * len(used), pa.int32()),
+                "bucket": pa.array(used, pa.int64()),
+                **{c: pa.array([r[i] for r in rows], pa.binary()) for i, c in enumerate(("names", "owners", "places"))},
+            }
+        )
+
+    def known(self, step: int, names: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """Which strings stand twice (windows) or stand earlier (others)."""
+        own, first, at, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        order, cuts = _dealt(own, self.buckets)
+        bits = np.zeros(len(own), bool)
+        answers = answers.filter(pc.equal(answers["step"], step))
+        for bucket, data in zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist()):
+            part = order[cuts[bucket] : cuts[bucket + 1]]
+            bits[part] = np.unpackbits(np.frombuffer(data, np.uint8), count=len(part)).astype(bool)
+        if step == WINDOWS:
+            return (bits | (times > 1))[at]
+        later = np.ones(len(names), bool)
+        later[first] = bits
+        return later
 
+    def open_strings(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places whose strings stand earlier by their segment; starts and names of those still open."""
+        starts, names = self.windows()
+        near = self.near(starts[self.known(WINDOWS, names, answers)])
+        starts, ends, names = self.segments()
+        earlier = self.known(SEGMENTS, names, answers)
+        settled = self.covered(starts[earlier], ends[earlier])
+        still = np.flatnonzero(near & ~settled)
+        return settled, still, self.names(still, self.length)
 
-def _received(names: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
-    """The bit that came back for each name, in the order of ``names``."""
-    own, at = np.unique(names, return_inverse=True)
-    bucket = (own % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    bits = np.zeros(len(own), bool)
-    for b, data in zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist()):
-        part = order[cuts[b] : cuts[b + 1]]
-        bits[part] = np.unpackbits(np.frombuffer(data, np.uint8), count=len(part)).astype(bool)
-    return bits[at]
 
+def _dealt(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of names by bucket, and where each bucket starts in it."""
+    bucket = (names % np.uint64(buckets)).astype(np.int64)
+    return np.argsort(bucket, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
 
-def _answers(lists: pa.Table, earlier: bool) -> pa.Table:
-    """For each name sent: whether another chunk has it too, or has it earlier."""
-    parts = [np.frombuffer(x, np.uint64) for x in lists["names"].to_pylist()]
+
+def _answers(lists: pa.Table) -> pa.Table:
+    """For each name sent: whether another chunk has it too (windows) or has it earlier."""
+    windows = lists["step"][0].as_py() == WINDOWS
+    parts = [np.frombuffer(x, np.uint32 if windows else np.uint64) for x in lists["names"].to_pylist()]
     names = np.concatenate(parts)
-    place, tie = (np.concatenate([np.frombuffer(x, np.int64) for x in lists[c].to_pylist()]) for c in ("place", "tie"))
-    order = np.lexsort((tie, place, names))
+    if windows:
+        order = np.argsort(names)
+    else:
+        keys = [
+            np.frombuffer(places, np.int64).reshape(-1, 2)[np.frombuffer(owners, np.uint16)]
+            for places, owners in zip(lists["places"].to_pylist(), lists["owners"].to_pylist())
+        ]
+        place, tie = np.concatenate(keys).T
+        chunk = np.repeat(lists["chunk"].to_numpy(), [len(p) for p in parts])
+        order = np.lexsort((chunk, tie, place, names))
     same = names[order][1:] == names[order][:-1]
     bits = np.zeros(len(names), bool)
     bits[order[1:][same]] = True
-    if not earlier:
+    if windows:
         bits[order[:-1][same]] = True
     split = np.split(bits, np.cumsum([len(p) for p in parts])[:-1])
     data = pa.array([np.packbits(x).tobytes() for x in split], pa.binary())
-    return pa.table({"chunk": lists["chunk"], "bucket": lists["bucket"], "bits": data})
+    return pa.table({"chunk": lists["chunk"], "step": lists["step"], "bucket": lists["bucket"], "bits": data})
+
 
+def _packed(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch of documents as one compressed value, in the order of their places."""
+    rows = pa.Table.from_batches([docs]).sort_by([("place", "ascending"), ("tie", "ascending")])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(rows.combine_chunks())
+    number = pa.array([uuid.uuid4().int >> 65], pa.int64())
+    return pa.record_batch({"chunk": number, "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = BATCH_BYTES) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row for each row of ``docs``, with what is left of its text.
 
     Columns: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept
@@ -133,51 +210,37 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = BAT
     """
     if length <= PERIOD:
         raise ValueError(f"length must exceed {PERIOD}")
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
     total = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
-    tie = F.xxhash64(text)
-    chunks = docs.select(
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, 1 + total // BUCKET_BYTES)
+    placed = docs.select(
         "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("place"),
-        tie.alias("tie"),
+        F.xxhash64(text).alias("tie"),
         text.alias("text"),
-        F.pmod(F.xxhash64("doc_id", tie), F.lit(1 + total // chunk_bytes)).alias("chunk"),
-    ).groupBy("chunk")
-    sent = "chunk long, bucket long, names binary, place binary, tie binary"
-    answered = "chunk long, bucket long, bits binary"
-
-    def send_picked(docs: pa.Table) -> pa.Table:
-        chunk = Chunk(docs, length)
-        starts = chunk.picked()
-        names = names_of(chunk.raw, starts, length - PERIOD + 1)
-        return _sent(chunk, starts, names, docs["chunk"][0].as_py(), buckets)
-
-    def strings_near_repeats(docs: pa.Table, answers: pa.Table) -> tuple[Chunk, np.ndarray, np.ndarray]:
-        chunk = Chunk(docs, length)
-        starts = chunk.picked()
-        names = names_of(chunk.raw, starts, length - PERIOD + 1)
-        times = np.unique(names, return_inverse=True, return_counts=True)
-        again = (times[2][times[1]] > 1) | _received(names, answers, buckets)
-        near = chunk.near(starts[again])
-        return chunk, near, names_of(chunk.raw, near, length)
-
-    def send_near(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return _sent(*strings_near_repeats(docs, answers), key[0].as_py(), buckets)
-
-    def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        first = answers.filter(pc.equal(answers["step"], 1))
-        second = answers.filter(pc.equal(answers["step"], 2))
-        chunk, near, names = strings_near_repeats(docs, first)
-        earliest = np.zeros(len(near), bool)
-        earliest[np.unique(names, return_index=True)[1]] = True
-        repeated = near[~earliest | _received(names, second, buckets)]
-        change = np.zeros(len(chunk.raw) + 1, np.int64)
-        change[repeated] += 1
-        change[repeated + length] -= 1
-        gone = np.cumsum(change)[:-1] > 0
-        begins = gone & (np.concatenate([[False], ~gone[:-1]]) | (chunk.within == 0))
+    )
+    # Stored, so that a chunk keeps its number and its documents in every step.
+    chunks = stored(map_texts(placed, _packed, "chunk long, docs binary", chunk_bytes), "repeats")
+
+    def send_first(packed: pa.RecordBatch) -> list[pa.RecordBatch]:
+        chunk = Chunk(pa.Table.from_batches([packed]), length, buckets)
+        starts, names = chunk.windows()
+        first, _, whole = chunk.segments()
+        return chunk.send(WINDOWS, names, starts).to_batches() + chunk.send(SEGMENTS, whole, first).to_batches()
+
+    def send_strings(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(packed, length, buckets)
+        _, starts, names = chunk.open_strings(answers)
+        return chunk.send(STRINGS, names, starts)
+
+    def remove(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(packed, length, buckets)
+        earlier, starts, names = chunk.open_strings(answers)
+        earlier[starts[chunk.known(STRINGS, names, answers)]] = True
+        repeated = np.flatnonzero(earlier)
+        gone = chunk.covered(repeated, repeated + length)
+        begins = gone & (np.concatenate([[False], ~gone[:-1]])[: len(gone)] | (chunk.within == 0))
         count = len(chunk.docs)
         pieces = [
             chunk.raw[a:b][~gone[a:b]].tobytes() for a, b in zip(chunk.offsets[:-1].tolist(), chunk.offsets[1:].tolist())
@@ -192,13 +255,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = BAT
             }
         )
 
-    def ask(lists: DataFrame, earlier: bool) -> DataFrame:
-        return lists.groupBy("bucket").applyInArrow(lambda rows: _answers(rows, earlier), answered)
+    def each(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield from send_first(batch.slice(row, 1))
+
+    def ask(lists: DataFrame) -> DataFrame:
+        return stored(lists.groupBy("step", "bucket").applyInArrow(_answers, ANSWERED), "repeats")
 
-    picked = stored(ask(chunks.applyInArrow(send_picked, sent), False), "repeats")
-    near = chunks.cogroup(picked.groupBy("chunk")).applyInArrow(send_near, sent)
-    known = picked.withColumn("step", F.lit(1)).unionByName(stored(ask(near, True), "repeats").withColumn("step", F.lit(2)))
+    first = ask(chunks.mapInArrow(each, SENT))
+    by_chunk = chunks.groupBy("chunk")
+    second = ask(by_chunk.cogroup(first.groupBy("chunk")).applyInArrow(send_strings, SENT))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return chunks.cogroup(known.groupBy("chunk")).applyInArrow(
+    return by_chunk.cogroup(first.unionByName(second).groupBy("chunk")).applyInArrow(
         remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
