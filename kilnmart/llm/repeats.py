@@ -113,16 +113,16 @@ class Chunk:
 
         Windows need no place, and half a name: a false match costs only work.
         """
-        own, first = np.unique(names, return_index=True)
-        order, cuts = _dealt(own, self.buckets)
+        own, first, _, _ = _distinct(names)
+        cuts = _bucket_cuts(own, self.buckets)
         used = np.flatnonzero(np.diff(cuts)).tolist()
         owner = self.owner[starts[first]]
         keys = np.stack([self.docs[c].to_numpy() for c in ("place", "tie")], axis=1)
         rows = []
         for bucket in used:
-            part = order[cuts[bucket] : cuts[bucket + 1]]
+            part = slice(cuts[bucket], cuts[bucket + 1])
             if step == WINDOWS:
-                rows.append(((own[part] >> np.uint64(32)).astype(np.uint32).tobytes(), b"", b""))
+                rows.append((own[part].astype(np.uint32).tobytes(), b"", b""))
             else:
                 holders, at = np.unique(owner[part], return_inverse=True)
                 rows.append((own[part].tobytes(), at.astype(np.uint16).tobytes(), keys[holders].tobytes()))
@@ -137,18 +137,19 @@ class Chunk:
 
     def known(self, step: int, names: np.ndarray, answers: pa.Table) -> np.ndarray:
         """Which strings stand twice (windows) or stand earlier (others)."""
-        own, first, at, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-        order, cuts = _dealt(own, self.buckets)
+        own, first, order, times = _distinct(names)
+        cuts = _bucket_cuts(own, self.buckets)
         bits = np.zeros(len(own), bool)
         answers = answers.filter(pc.equal(answers["step"], step))
         for bucket, data in zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist()):
-            part = order[cuts[bucket] : cuts[bucket + 1]]
-            bits[part] = np.unpackbits(np.frombuffer(data, np.uint8), count=len(part)).astype(bool)
+            start, end = cuts[bucket : bucket + 2]
+            bits[start:end] = np.unpackbits(np.frombuffer(data, np.uint8), count=end - start)
+        known = np.ones(len(names), bool)
         if step == WINDOWS:
-            return (bits | (times > 1))[at]
-        later = np.ones(len(names), bool)
-        later[first] = bits
-        return later
+            known[order] = np.repeat(bits | (times > 1), times)
+        else:
+            known[first] = bits
+        return known
 
     def open_strings(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places whose strings stand earlier by their segment; starts and names of those still open."""
@@ -161,32 +162,41 @@ class Chunk:
         return settled, still, self.names(still, self.length)
 
 
-def _dealt(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of names by bucket, and where each bucket starts in it."""
-    bucket = (names % np.uint64(buckets)).astype(np.int64)
-    return np.argsort(bucket, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+def _distinct(names: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct names in order, where each stands first, the order of all, and times of each."""
+    order = np.argsort(names)
+    ranked = names[order]
+    begins = np.flatnonzero(np.diff(ranked, prepend=~ranked[:1]))
+    first = np.minimum.reduceat(order, begins) if len(names) else order
+    return ranked[begins], first, order, np.diff(begins, append=len(names))
+
+
+def _bucket_cuts(names: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket starts in sorted names: buckets are equal ranges of names."""
+    bucket = (names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
 
 
 def _answers(lists: pa.Table) -> pa.Table:
     """For each name sent: whether another chunk has it too (windows) or has it earlier."""
     windows = lists["step"][0].as_py() == WINDOWS
     parts = [np.frombuffer(x, np.uint32 if windows else np.uint64) for x in lists["names"].to_pylist()]
-    names = np.concatenate(parts)
+    _, _, order, times = _distinct(np.concatenate(parts))
     if windows:
-        order = np.argsort(names)
+        known = np.repeat(times > 1, times)
     else:
-        keys = [
-            np.frombuffer(places, np.int64).reshape(-1, 2)[np.frombuffer(owners, np.uint16)]
-            for places, owners in zip(lists["places"].to_pylist(), lists["owners"].to_pylist())
-        ]
-        place, tie = np.concatenate(keys).T
-        chunk = np.repeat(lists["chunk"].to_numpy(), [len(p) for p in parts])
-        order = np.lexsort((chunk, tie, place, names))
-    same = names[order][1:] == names[order][:-1]
-    bits = np.zeros(len(names), bool)
-    bits[order[1:][same]] = True
-    if windows:
-        bits[order[:-1][same]] = True
+        # Rank the documents, then compare each name's with the lowest of its equals.
+        places = [np.frombuffer(x, np.int64).reshape(-1, 2) for x in lists["places"].to_pylist()]
+        sizes = [len(x) for x in places]
+        place, tie = np.concatenate(places).T
+        rank = np.empty(len(place), np.int64)
+        rank[np.lexsort((np.repeat(lists["chunk"].to_numpy(), sizes), tie, place))] = np.arange(len(place))
+        before = np.cumsum(sizes) - sizes
+        owners = [np.frombuffer(x, np.uint16) + b for x, b in zip(lists["owners"].to_pylist(), before)]
+        ranks = rank[np.concatenate(owners)][order]
+        known = ranks > np.repeat(np.minimum.reduceat(ranks, np.cumsum(times) - times), times)
+    bits = np.empty(len(order), bool)
+    bits[order] = known
     split = np.split(bits, np.cumsum([len(p) for p in parts])[:-1])
     data = pa.array([np.packbits(x).tobytes() for x in split], pa.binary())
     return pa.table({"chunk": lists["chunk"], "step": lists["step"], "bucket": lists["bucket"], "bits": data})
