@@ -10,6 +10,7 @@ from kilnmart.functions.columns import (
     mean_price,
     report_period,
     status_counts,
+    wall_time,
     whole_number,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "mean_price",
     "report_period",
     "status_counts",
+    "wall_time",
     "whole_number",
 ]

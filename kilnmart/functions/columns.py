@@ -7,6 +7,7 @@ normalisation, which Spark lacks and which runs as a vectorised pandas UDF.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
@@ -20,6 +21,11 @@ from kilnmart.schemas import STATUSES
 FEE_RATE = Decimal("0.1")
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A date and time as it reads, whatever the session's or the process's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def report_period(created: str | Column = "order_created_date") -> Column:
     """Year and month of an order's creation date, as text like ``2024-01``."""
     return F.date_format(_col(created), "yyyy-MM")

@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds.
 
-Sketch-based aggregates (HyperLogLog++ and the Greenwald-Khanna quantile
+Sketch-based aggregates (theta sketches and the Greenwald-Khanna quantile
 summary behind ``percentile_approx``) combine map-side and keep a fixed-size
 state per group, so a hot craftsman or category costs no more than any other.
 """
@@ -14,27 +14,19 @@ from kilnmart.functions import days_to_complete, report_period
 
 # Rank error of percentile_approx is 1 / ACCURACY of the group's size.
 ACCURACY = 10_000
+# A sketch keeps up to 2 ** SKETCH_BITS hashes.
+SKETCH_BITS = 14
 
 
-def approx_distinct_customers(fact: DataFrame, exact_below: int = 1_000) -> DataFrame:
-    """Per craftsman, an estimate of distinct customers within 1% relative error.
+def approx_distinct_customers(fact: DataFrame) -> DataFrame:
+    """Per craftsman, an estimate of distinct customers within 5% relative error.
 
-    HyperLogLog++ is not guaranteed exact on small sets, so craftsmen whose
-    estimate is under ``exact_below`` are recounted exactly; those groups are
-    small by construction.
+    A theta sketch counts exactly until it is full; beyond, its standard error
+    is one over the square root of its size, under 1%.
     """
-    est = fact.groupBy("craftsman_id").agg(
-        F.approx_count_distinct("customer_id", 0.01).alias("estimate")
-    )
-    small = est.where(F.col("estimate") < exact_below).select("craftsman_id")
-    exact = (
-        fact.join(small, "craftsman_id", "left_semi")
-        .groupBy("craftsman_id")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return est.join(exact, "craftsman_id", "left").select(
-        "craftsman_id",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("n_customers_est"),
+    sketch = F.theta_sketch_agg("customer_id", SKETCH_BITS)
+    return fact.groupBy("craftsman_id").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("n_customers_est")
     )
 
 

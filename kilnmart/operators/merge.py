@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnmart.functions import key_text
+from kilnmart.functions import key_text, wall_time
 from kilnmart.operators.keys import ID_BASE, assign_ids, fill_ids, max_id
 from kilnmart.sources.store import cut_lineage
 from kilnmart.schemas import (
@@ -71,10 +71,6 @@ ENTITIES = {e.table: e for e in (CRAFTSMAN, PRODUCT, CUSTOMER)}
 FACT_ATTRS = ["order_completion_date", "order_status"]
 
 
-def _ts(load_ts: dt.datetime) -> Column:
-    return F.lit(load_ts).cast("timestamp_ntz")
-
-
 def _changed(attrs: list[str], old: str, new: str) -> Column:
     """True when any attribute differs, NULL versus a value included."""
     return reduce(
@@ -126,7 +122,7 @@ def merge_dimension_pending(
             (
                 F.when(hit, F.col(f"b.new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
                 if c in entity.attrs
-                else F.when(stamp, _ts(load_ts)).otherwise(F.col("old.load_dttm")).alias(c)
+                else F.when(stamp, wall_time(load_ts)).otherwise(F.col("old.load_dttm")).alias(c)
                 if c == "load_dttm"
                 else F.col(c)
             )
@@ -138,7 +134,7 @@ def merge_dimension_pending(
         *[
             F.col(f"new.{c}").alias(c)
             if c in entity.attrs
-            else _ts(load_ts).alias(c)
+            else wall_time(load_ts).alias(c)
             if c == "load_dttm"
             else F.lit(None).cast("long").alias(c)
             if c == entity.id_col
@@ -285,7 +281,7 @@ def merge_fact_pending(
         *[
             F.when(hit, F.col(f"b.new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
             if c in FACT_ATTRS
-            else F.when(stamp, _ts(load_ts)).otherwise(F.col("old.load_dttm")).alias(c)
+            else F.when(stamp, wall_time(load_ts)).otherwise(F.col("old.load_dttm")).alias(c)
             if c == "load_dttm"
             else F.col(c)
             for c in F_ORDER_COLS
@@ -297,7 +293,7 @@ def merge_fact_pending(
         *[
             F.col(f"new.{c}").alias(c)
             if c in FACT_ATTRS
-            else _ts(load_ts).alias(c)
+            else wall_time(load_ts).alias(c)
             if c == "load_dttm"
             else F.lit(None).cast("long").alias(c)
             if c == "order_id"

@@ -1,13 +1,9 @@
 """Clustering customer records that belong to one person.
 
 Two records are linked when their canonical emails are equal, or their
-canonical names and birthdays are. Clusters are the connected components of
-these links, found by label propagation on the bipartite graph of records
-and link keys: each key takes the smallest label among its records, each
-record the smallest label among its keys, until no label changes. Each round
-is two aggregations and two joins, and its result is checkpointed so the
-plan does not grow with the number of rounds. The number of rounds grows
-with the longest chain of links, not with the data.
+canonical names and birthdays are. Every link key ties its records to the
+smallest of them, and clusters are the connected components of these ties,
+which take few rounds however long a chain of links is.
 """
 
 from __future__ import annotations
@@ -16,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnmart.functions import canonical_text
+from kilnmart.operators.components import connected_components
 from kilnmart.sources.store import cut_lineage
 
-MAX_ROUNDS = 100
-
 
 def link_keys(customers: DataFrame) -> DataFrame:
     """(customer_id, key) pairs: one key per canonical email, one per name and birthday."""
@@ -45,31 +40,16 @@ def link_keys(customers: DataFrame) -> DataFrame:
 
 def customer_clusters(customers: DataFrame) -> DataFrame:
     """Per customer_id: cluster_id (smallest id in its cluster) and cluster_size."""
-    edges = cut_lineage(link_keys(customers))
+    keys = cut_lineage(link_keys(customers))
+    least = keys.groupBy("key").agg(F.min("customer_id").alias("b"))
+    ties = keys.join(least, "key").select(F.col("customer_id").alias("a"), "b")
+    found = connected_components(ties).withColumnRenamed("node", "customer_id")
     labels = cut_lineage(
-        customers.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
+        customers.select("customer_id")
+        .distinct()
+        .join(found, "customer_id", "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("label"))
     )
-    for _ in range(MAX_ROUNDS):
-        key_labels = (
-            edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        )
-        reached = (
-            edges.join(key_labels, "key")
-            .groupBy("customer_id")
-            .agg(F.min("key_label").alias("reached"))
-        )
-        updated = cut_lineage(
-            labels.join(reached, "customer_id", "left").select(
-                "customer_id",
-                F.least("label", F.coalesce("reached", "label")).alias("label"),
-                (F.coalesce("reached", "label") < F.col("label")).alias("changed"),
-            )
-        )
-        labels = updated.select("customer_id", "label")
-        if updated.where("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle in {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -45,6 +45,7 @@ from kilnmart.schemas import (
 )
 from kilnmart.sources.conform import accepted_lines, rejected_lines, union_sources
 from kilnmart.sources.store import (
+    LOAD_TIME,
     Journal,
     cut_lineage,
     staged_write,
@@ -67,12 +68,15 @@ class DuplicateKeys(Exception):
     """The batch sends keys with several versions and the load was asked to stop."""
 
 
-def install_warehouse(spark: SparkSession, source: TableSet, root: str) -> None:
-    """Copy a warehouse given as plain tables into the load layout under ``root``."""
+def install_warehouse(spark: SparkSession, source: TableSet, root: str, with_fact: bool = True) -> None:
+    """Copy a warehouse given as plain tables into the load layout under ``root``.
+
+    ``with_fact=False`` leaves the fact empty.
+    """
     wh = read_warehouse(spark, source)
     for name in DIMENSIONS:
         write_snapshot(wh.table(name), f"{root}/{name}")
-    fact = wh.f_order.withColumn(ORDER_MONTH, report_period())
+    fact = (wh.f_order if with_fact else wh.f_order.limit(0)).withColumn(ORDER_MONTH, report_period())
     fact.write.mode("overwrite").partitionBy(ORDER_MONTH).parquet(f"{root}/f_order")
 
 
@@ -128,6 +132,8 @@ class WarehouseLoad:
     def run(self, steps: list[str] | None = None) -> None:
         """Run the load, or only the named steps in load order."""
         todo = [s for s in STEPS if steps is None or s in steps]
+        if not self.journal.phases(self.load_id, LOAD_TIME):
+            self.journal.mark(self.load_id, LOAD_TIME, self.load_ts.isoformat())
         for step in todo:
             getattr(self, f"_step_{step}")()
 
@@ -257,7 +263,6 @@ class WarehouseLoad:
             compute,
             self.stage("f_order"),
             publish,
-            partition_by=ORDER_MONTH,
         )
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilnmart.functions import wall_time
 from kilnmart.operators import merge, quality
 from kilnmart.plans.load import (
     WarehouseLoad,
@@ -33,11 +34,15 @@ def prepared_load(
     job: str,
     touch: str = "always",
     load_ts: dt.datetime | None = None,
+    with_fact: bool = True,
 ) -> WarehouseLoad:
-    """A load of the folder's feeds into a private copy of the folder's warehouse."""
+    """A load of the folder's feeds into a private copy of the folder's warehouse.
+
+    Jobs that never write the fact leave it empty in the copy.
+    """
     source = given_tables(folder)
     root = work_folder(spark, job)
-    install_warehouse(spark, source, root)
+    install_warehouse(spark, source, root, with_fact)
     return WarehouseLoad(spark, source, root, load_ts or default_load_time(spark, source), touch)
 
 
@@ -68,18 +73,22 @@ def conform_external(spark: SparkSession, folder: str) -> DataFrame:
     return conform.conformed_feeds(feeds_of(spark, folder))["external"]
 
 
+def _staged_batch(spark: SparkSession, folder: str, job: str) -> WarehouseLoad:
+    """A load that has staged its batch; it needs no warehouse."""
+    feeds = given_tables(folder)
+    load = WarehouseLoad(spark, feeds, work_folder(spark, job), default_load_time(spark, feeds))
+    load.run(["batch"])
+    return load
+
+
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The staged batch: conformed, distinct lines kept for the merges."""
-    load = prepared_load(spark, folder, "union_sources")
-    load.run(["batch"])
-    return load.batch()
+    return _staged_batch(spark, folder, "union_sources").batch()
 
 
 def source_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines refused for a NULL natural-key part, as quarantined by the load."""
-    load = prepared_load(spark, folder, "source_line_rejects")
-    load.run(["batch", "reports"])
-    return spark.read.parquet(f"{load.root}/rejects/load={load.load_id}")
+    """Lines of the staged batch that a load refuses for a NULL natural-key part."""
+    return conform.rejected_lines(_staged_batch(spark, folder, "source_line_rejects").batch())
 
 
 def cross_source_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +117,8 @@ def status_value_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_dimension(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    load = prepared_load(spark, folder, f"merge_{table}")
-    load.run(["batch", table])
+    load = prepared_load(spark, folder, f"merge_{table}", with_fact=False)
+    load.run(["batch", "reports", table])
     return load.warehouse().table(table).select(*WAREHOUSE_COLUMNS[table])
 
 
@@ -126,7 +135,7 @@ def merge_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed_load(spark: SparkSession, folder: str, job: str) -> WarehouseLoad:
-    load = prepared_load(spark, folder, job)
+    load = prepared_load(spark, folder, job, with_fact=False)
     load.run(["batch", "d_craftsman", "d_product", "d_customer"])
     return load
 
@@ -141,7 +150,8 @@ def fact_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     load = _keyed_load(spark, folder, "status_transitions")
-    return merge.status_transitions(load.warehouse().f_order, load.resolved())
+    given = read_warehouse(spark, given_tables(folder))
+    return merge.status_transitions(given.f_order, load.resolved())
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +163,7 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Attribute changes the batch makes, as appended to the change history."""
-    load = prepared_load(spark, folder, "dimension_change_log")
+    load = prepared_load(spark, folder, "dimension_change_log", with_fact=False)
     load.run(["batch", "reports"])
     return spark.read.parquet(f"{load.root}/dimension_changes/load={load.load_id}")
 
@@ -177,7 +187,7 @@ def _stamp_report(load: WarehouseLoad, stamp: dt.datetime, label: str) -> DataFr
         wh.table(name).agg(
             F.lit(name).alias("table"),
             F.count(F.lit(1)).alias("rows_total"),
-            F.count_if(F.col("load_dttm") == F.lit(stamp).cast("timestamp_ntz")).alias(label),
+            F.count_if(F.col("load_dttm") == wall_time(stamp)).alias(label),
         )
         for name in ("d_craftsman", "d_product", "d_customer", "f_order")
     ]

@@ -19,7 +19,7 @@ from kilnmart.operators.keys import assign_ids
 from kilnmart.operators.star import known_customers, order_units
 from kilnmart.operators.star import order_detail as flatten
 from kilnmart.schemas import MART_COLS, MART_GROUP
-from kilnmart.sources.conform import accepted_lines, union_sources
+from kilnmart.sources.conform import union_sources
 from kilnmart.sources.tables import Warehouse, given_tables, read_feeds, read_warehouse
 
 
@@ -224,17 +224,17 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completion_days_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted and actual completion days of the held-out orders."""
+    """Predicted completion days of open orders, and of held-out ones beside the actual days."""
     return models.completion_days_predictions(units_of(warehouse(spark, folder)))
 
 
 def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Categories learned from d_product, applied to the products of the feeds."""
+    """Categories learned from d_product, applied to all products of the feeds, ordered or not."""
     wh = warehouse(spark, folder)
-    lines = accepted_lines(union_sources(read_feeds(spark, given_tables(folder))))
-    listings = lines.select(
-        "product_name", "product_description", "product_price", "product_type"
-    ).distinct()
+    feeds = read_feeds(spark, given_tables(folder))
+    columns = ["product_name", "product_description", "product_price", "product_type"]
+    listed = feeds["craft_market_masters_products"].select(*columns)
+    listings = union_sources(feeds).select(*columns).unionByName(listed).distinct()
     return models.classify_listings(wh.d_product, listings)
 
 

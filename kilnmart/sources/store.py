@@ -15,6 +15,7 @@ load rewrites only the months it touches.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -25,6 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kilnmart.schemas import JOURNAL_SCHEMA
 
 
+# Journal steps beside table writes: a run's begin and end, and a load's time.
+RUN = "run"
+LOAD_TIME = "load_time"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -107,8 +113,32 @@ class Journal:
         row.coalesce(1).write.mode("append").parquet(self.path)
         self._entries().add((job_id, step, phase))
 
-    def finished(self, job_id: str, step: str) -> bool:
-        return "published" in self.phases(job_id, step)
+    def begin(self, name: str) -> str:
+        """The id of the unfinished run called ``name``, or of a new one."""
+        runs = {j for j, step, _ in self._entries() if step == RUN and j.startswith(f"{name}.run-")}
+        for job_id in runs:
+            if "ended" not in self.phases(job_id, RUN):
+                return job_id
+        job_id = f"{name}.run-{uuid.uuid4().hex[:12]}"
+        self.mark(job_id, RUN, "begun")
+        return job_id
+
+    def end(self, job_id: str) -> None:
+        self.mark(job_id, RUN, "ended")
+
+    def clear(self) -> None:
+        """Forget every run, so that none is resumed."""
+        self.spark.createDataFrame([], JOURNAL_SCHEMA).write.mode("overwrite").parquet(self.path)
+        self._done = None
+
+    def unfinished_load(self) -> dt.datetime | None:
+        """The earliest load time of loads that have not published their orders yet."""
+        times = [
+            dt.datetime.fromisoformat(phase)
+            for job_id, step, phase in self._entries()
+            if step == LOAD_TIME and "published" not in self.phases(job_id, "f_order")
+        ]
+        return min(times, default=None)
 
 
 def staged_write(
@@ -118,7 +148,6 @@ def staged_write(
     compute: Callable[[], DataFrame],
     stage_path: str,
     publish: Callable[[DataFrame], None],
-    partition_by: str | None = None,
 ) -> bool:
     """Run one table write in the stage-then-publish protocol.
 
@@ -129,10 +158,8 @@ def staged_write(
     if "published" in done:
         return False
     if "staged" not in done:
-        writer = compute().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(stage_path)
+        # One plain folder: without rows it still holds the columns.
+        compute().write.mode("overwrite").parquet(stage_path)
         journal.mark(job_id, step, "staged")
     publish(spark.read.parquet(stage_path))
     journal.mark(job_id, step, "published")

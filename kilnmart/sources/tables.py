@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kilnmart.schemas import F_ORDER_COLS, FEED_SCHEMAS, FEEDS, WAREHOUSE_SCHEMAS
+from kilnmart.sources.store import Journal
 
 # Partition column of the stored fact table: the month an order was created in.
 ORDER_MONTH = "order_month"
@@ -28,11 +31,11 @@ class TableSet:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def stream_path(self, name: str) -> str:
-        """Where a file stream finds the table: its folder, or a glob for a
-        single-file table (file streams only watch folders and globs)."""
+        """Where a file stream finds the table: its folder, or a glob that
+        matches only its file (file streams only watch folders and globs)."""
         if not self.suffix:
             return self.path(name)
-        return f"{self.root.rstrip('/')}/{name}*{self.suffix}"
+        return f"{self.root.rstrip('/')}/{name}[{self.suffix[0]}]{self.suffix[1:]}"
 
 
 def given_tables(folder: str) -> TableSet:
@@ -65,6 +68,8 @@ class Warehouse:
     # The fact with its ``order_month`` partition column (NULL when the fact
     # is one unpartitioned file), for reads that can skip whole months.
     f_order_by_month: DataFrame | None = None
+    # Tells the time of a load that has not published its orders yet.
+    unfinished_load: Callable[[], dt.datetime | None] = lambda: None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -89,7 +94,12 @@ def read_warehouse(spark: SparkSession, tables: TableSet) -> Warehouse:
         for name in ("d_craftsman", "d_product", "d_customer")
     }
     stored = read_stored_fact(spark, tables)
-    return Warehouse(f_order=stored.select(*F_ORDER_COLS), f_order_by_month=stored, **dims)
+    return Warehouse(
+        f_order=stored.select(*F_ORDER_COLS),
+        f_order_by_month=stored,
+        unfinished_load=lambda: Journal(spark, tables.path("_journal")).unfinished_load(),
+        **dims,
+    )
 
 
 def read_stored_fact(spark: SparkSession, tables: TableSet) -> DataFrame:

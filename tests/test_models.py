@@ -22,7 +22,9 @@ def test_segments_cover_every_customer_once(spark):
 
 
 def _mae_vs_median(units):
-    preds = models.completion_days_predictions(units).collect()
+    scored = models.completion_days_predictions(units).collect()
+    assert sum(p.actual_days is None for p in scored) == units.where("days_to_complete IS NULL").count()
+    preds = [p for p in scored if p.actual_days is not None]
     examples = models.completion_examples(units)
     median = examples.where(~F.col("is_test")).agg(F.median("days")).first()[0]
     mae = sum(abs(p.actual_days - p.predicted_days) for p in preds) / len(preds)
