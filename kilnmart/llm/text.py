@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kilnmart.sources.store import work_folder
 
 # Text bytes handled at once; a longer single text is handled alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 # Rows handled at once, so that a row's number fits into two bytes.
 BATCH_ROWS = (1 << 16) - 1
 

@@ -17,6 +17,7 @@ rows come in the same order when a task is repeated.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,12 @@ COMMON_SHARE = 1 / 64
 LISTS = "chunk long, bucket int, words binary, holders binary, holder binary, times binary, sums binary"
 
 
+@lru_cache(maxsize=2)
 def word_tokenizer(tokenizer_json: str) -> Tokenizer:
-    """A tokenizer whose tokens never cross or contain white space."""
+    """A tokenizer whose tokens never cross or contain white space.
+
+    Kept for all tasks of a process: dropped ones do not give back their memory.
+    """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
