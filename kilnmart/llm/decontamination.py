@@ -2,12 +2,14 @@
 
 Benchmark items are cut into passages and documents into overlapping windows
 of words. Both become TF-IDF vectors over the benchmark's terms and are
-compared by cosine in a latent space: the leading singular directions of all
-corpus windows together with the benchmark's passages, found by a randomised
-singular value decomposition whose products are summed over all partitions.
-A window close enough to a passage is then read closely: most of the passage
-must stand around it in the same order (longest common subsequence), and so
-must most of its answer words, its numbers and longest words.
+compared in a latent space: the leading singular directions of all corpus
+windows together with the benchmark's passages, found by a randomised singular
+value decomposition whose products are summed over all partitions. What counts
+is the part of the passage's vector that the window holds, so the words around
+a copied passage cannot hide it, however short it is. A window that holds
+enough is then read closely: most of the passage must stand around it in the
+same order (longest common subsequence), and so must most of its answer words,
+its numbers and longest words.
 
 The benchmark is the stated query set. It is held in every task and handled in
 blocks of ``BLOCK`` passages; documents are never shuffled, and every window of
@@ -41,7 +43,8 @@ EXTRA_DIMENSIONS = 32
 # but for the rarest terms of each passage.
 COMMON_SHARE = 0.002
 RAREST_TERMS = 8
-LEAST_COSINE = 0.25
+# Least part of a passage's vector that a window must hold to be read closely.
+LEAST_HELD = 0.25
 LEAST_SHARED = 0.8
 ANSWER_WORDS = 3
 
@@ -63,10 +66,11 @@ class Space(NamedTuple):
 
     passages: list[Passage]
     terms: pa.Array
-    weights: np.ndarray  # inverse document frequency by term, the last one for all other words
+    weights: np.ndarray  # inverse document frequency by term, and 0 for all other words
     places: np.ndarray  # row of the basis by term, -1 for common terms and all other words
     basis: np.ndarray  # weighted terms in latent dimensions
     queries: np.ndarray  # passages as unit vectors there
+    lengths: np.ndarray  # their lengths before
     answers: list[set[str]]
 
 
@@ -196,13 +200,14 @@ def latent_space(docs: DataFrame, passages: list[Passage]) -> Space:
     directions = np.linalg.svd(product @ (vectors[:, real] / np.sqrt(values[real])), full_matrices=False)[0]
 
     queries = matrix @ directions
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-9)
+    queries /= lengths[:, None]
     answers = [set(sorted(set(p.words), key=_tells)[:ANSWER_WORDS]) for p in passages]
     basis = (directions * weights[:, None]).astype(np.float32)
-    every = np.array([*weight.values(), np.log(1 + windows)])
+    every = np.array([*weight.values(), 0.0])
     places = np.append(_term_codes(vocabulary, terms), len(terms))
     places[places == len(terms)] = -1
-    return Space(passages, vocabulary, every, places, basis, queries.T.astype(np.float32), answers)
+    return Space(passages, vocabulary, every, places, basis, queries.T.astype(np.float32), lengths.astype(np.float32), answers)
 
 
 def _tells(word: str) -> tuple:
@@ -246,11 +251,11 @@ def search(space: Space, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
             same = owners[block + i] == owners[block]
             vectors[same] += sums[block[same] + i]
             norm[same] += norms[block[same] + i]
-        # No cosine exceeds the part of the window that lies in the latent space.
-        near = np.einsum("ij,ij->i", vectors, vectors) >= LEAST_COSINE**2 * np.maximum(norm, 1e-9)
+        # No window holds more of a passage than its own length.
+        near = np.einsum("ij,ij->i", vectors, vectors) >= (LEAST_HELD * space.lengths.min()) ** 2
         block, vectors, norm = block[near], vectors[near], norm[near]
-        cosines = vectors @ space.queries / np.sqrt(norm)[:, None]
-        for w, p in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+        products = vectors @ space.queries
+        for w, p in zip(*np.nonzero(products >= LEAST_HELD * space.lengths)):
             row, passage = int(owner[block[w]]), space.passages[p].words
             if (row, int(p)) in found:
                 continue
@@ -259,7 +264,7 @@ def search(space: Space, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
             around = words.slice(int(a), int(b - a)).to_pylist()
             shared = common_words(passage, around) / len(passage)
             if shared >= LEAST_SHARED and len(space.answers[p] & set(around)) > len(space.answers[p]) / 2:
-                found[row, int(p)] = float(cosines[w, p]), shared
+                found[row, int(p)] = float(products[w, p] / np.sqrt(norm[w])), shared
     return found
 
 

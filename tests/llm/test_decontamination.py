@@ -49,3 +49,18 @@ def test_leaks_are_found_and_others_left_alone(spark, odd_texts):
     assert {r.doc_id for r in clean.collect()} == set(range(len(docs))) - {d for d, _ in expected}
     assert find_leaks(table.limit(0), queries).count() == 0
     assert find_leaks(table, queries.limit(0)).count() == 0
+
+
+def test_short_items_of_common_words_are_found_among_rare_ones(spark):
+    rng = random.Random(3)
+    known = ["".join(rng.choices("aeiklmnorst", k=5)) for _ in range(150)]
+    items = [rng.sample(known, 10) for _ in range(12)]
+    # Made-up texts: every known word stands in many of them.
+    docs = [" ".join(rng.choice(known) if rng.random() < 0.3 else w for w in prose(200)) for _ in range(400)]
+    for item in items:
+        around = ["".join(rng.choices("bcdfghjpqvwxyz", k=8)) for _ in range(80)]
+        docs.append(" ".join(around[:37] + item + around[37:]))
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    queries = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table, queries).collect()}
+    assert found == {(400 + i, i) for i in range(len(items))}
