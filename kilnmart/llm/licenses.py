@@ -2,8 +2,9 @@
 
 Texts are compared as lower-case words, so case, line breaks and punctuation
 do not matter. Every license has a rule for each way notices are phrased (an
-SPDX line, a grant, a versioned title, a web address, a bare name). A rule is
-tried only on texts that hold its keyword. Overlapping findings are settled
+SPDX line, a grant, a versioned title, a web address, a bare name). Licenses
+that are often pasted without their title are known by the wording of their
+body. A rule is tried only on texts that hold its keyword. Overlapping findings are settled
 by order: a finding is dropped when it lies inside one of a stronger or equal
 rule. The score is that of the strongest finding that stays.
 
@@ -93,12 +94,14 @@ LICENSES = [
     for major in (2, 3, 4)
 ]
 
-# How notices are phrased, strongest first, with the score of a finding.
+UNDER = r"under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+# How notices are phrased, with the score of a finding.
 NOTICES = [
     (r"spdx licen[cs]e identifier {spdx}(?: only| or later)?", 1.0),
     (
-        r"(?:licen[cs]ed|released|distributed|published|provided|available|redistribute it) under "
-        r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?{name}(?: licen[cs]e)?(?:{version})",
+        r"(?:licen[cs]ed|released|distributed|published|provided|available|redistribute it) "
+        + UNDER
+        + r"{name}(?: licen[cs]e)?(?:{version})",
         0.95,
     ),
     (r"{name} licen[cs]e(?:{version})", 0.8),
@@ -106,8 +109,58 @@ NOTICES = [
     (r"licen[cs]e (?:is )?(?:the )?{name}(?:{version})", 0.6),
 ]
 
-# No notice lacks all of these.
-HINTS = "licen[cs]|cc0|creative commons|creativecommons"
+# Without a verb before it, only a name with its version tells a license.
+VERSIONED_NOTICE = (UNDER + r"{name}(?: licen[cs]e)?(?:{version})", 0.4)
+
+# Words between two parts of one license body.
+GAP = r"(?:(?! this software is provided by| redistribution and use in) \S+){0,300}?"
+GRANTED = "permission is hereby granted free of charge to any person"
+REDISTRIBUTION = "redistribution and use in source and binary forms"
+DISCLAIMED = GAP + " this software is provided by"
+BODY_SCORE = 0.9
+# Wording of license bodies: label, opening words, what follows as a regular
+# expression. Of two that overlap, the first wins.
+BODIES = [
+    ("mit-0", f"{GRANTED} obtaining a copy", f"{GAP} is furnished to do so the software is provided as is"),
+    ("bsl-1.0", f"{GRANTED} or organization obtaining a copy", ""),
+    ("mit", f"{GRANTED} obtaining a copy", ""),
+    ("bsd-4-clause", REDISTRIBUTION, f"{GAP} all advertising materials mentioning features{DISCLAIMED}"),
+    ("bsd-3-clause", REDISTRIBUTION, f"{GAP} be used to endorse or promote products{DISCLAIMED}"),
+    ("bsd-2-clause", REDISTRIBUTION, DISCLAIMED),
+    ("bsd", REDISTRIBUTION, ""),
+    (
+        "isc",
+        "permission to use copy modify and",
+        "(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that",
+    ),
+    (
+        "0bsd",
+        "permission to use copy modify and",
+        "(?: or)? distribute this software for any purpose with or without fee is hereby granted the software",
+    ),
+    (
+        "postgresql",
+        "permission to use copy modify and",
+        " distribute this software and its documentation for any purpose without fee and without a written agreement",
+    ),
+    ("zlib", "altered source versions must be plainly marked as such", ""),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ""),
+    ("cc0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain", ""),
+] + [
+    (f"{short}-{major}.0", f"gnu {name} license as published by the free software foundation", f" (?:either )?version {major}")
+    for short, name, versions in [
+        ("gpl", "general public", (1, 2, 3)),
+        ("lgpl", "lesser general public", (3,)),
+        ("lgpl", "library general public", (2,)),
+        ("agpl", "affero general public", (3,)),
+    ]
+    for major in versions
+]
+
+# Every rule needs one of these.
+HINTS = "|".join(
+    ["licen[cs]", f"{UNDER}(?:{'|'.join(name for _, _, name, _, _ in LICENSES)})", *sorted({b[1] for b in BODIES})]
+)
 
 
 class Rule(NamedTuple):
@@ -126,14 +179,20 @@ class Finding(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """One rule for each license and notice; lower ``order`` wins."""
-    rules = []
-    for order, (notice, score) in enumerate(NOTICES):
+    """One rule for each license and notice, and for each body; lower ``order`` wins."""
+    found = [(BODY_SCORE, [(label, opening, opening + rest)]) for label, opening, rest in BODIES]
+    for notice, score in [*NOTICES, VERSIONED_NOTICE]:
+        level = []
         for label, keyword, name, version, spdx in LICENSES:
-            versioned = f" v(?:ersion)? ?{version}| {version}" if version else ""
-            text = notice.format(name=name, version=versioned, spdx=spdx)
-            rules.append(Rule(order, label, keyword, re.compile(f"(?<= ){text}(?= )"), score))
-    return rules
+            if version or notice != VERSIONED_NOTICE[0]:
+                versioned = f" ?v(?:ersion)? ?{version}| {version}" if version else ""
+                level.append((label, keyword, notice.format(name=name, version=versioned, spdx=spdx)))
+        found.append((score, level))
+    return [
+        Rule(order, label, keyword, re.compile(f"(?<= ){text}(?= )"), score)
+        for order, (score, level) in enumerate(sorted(found, key=lambda f: -f[0]))
+        for label, keyword, text in level
+    ]
 
 
 def findings_in(words: str, rules: list[Rule]) -> list[Finding]:
@@ -181,7 +240,10 @@ def scan(docs: DataFrame) -> DataFrame:
         starts = offsets[:-1][np.diff(offsets) > 0]
         begins[starts] = inside[starts]
         n_words = np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
-        hinted = pc.match_substring_regex(texts, HINTS).to_numpy(zero_copy_only=False)
+        # Only ASCII bytes become spaces, so the texts stay valid.
+        spaced = pa.py_buffer(np.where(inside, raw, np.uint8(ord(" "))))
+        texts = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), spaced])
+        hinted = pc.match_substring_regex(texts, HINTS.replace(" ", " +")).to_numpy(zero_copy_only=False)
         rows = [(0, None, None, "", "", 0.0)] * len(texts)
         for i in np.flatnonzero(hinted):
             rows[i] = _notices(texts[int(i)].as_py(), rules)
@@ -202,7 +264,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def _notices(text: str, rules: list[Rule]) -> tuple:
-    words = f" {re.sub('[\x00-/:-`{-\x7f]+', ' ', text).strip(' ')} "
+    """What a text of words between spaces holds."""
+    words = f" {re.sub(' +', ' ', text).strip(' ')} "
     places, base = [], set()
     for phrase, label in PHRASES.items():
         at = number = 0

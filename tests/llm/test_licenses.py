@@ -11,6 +11,16 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
     "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
     "available under the terms of the Mozilla Public\nLicense v2.0": "mpl-2.0",
+    "Released under the GPL 3.0": "gpl-3.0",
+    "Distributed under GPLv3": "gpl-3.0",
+    "distributed under MIT": "mit",
+    "under Creative\nCommons Attribution 4.0": "cc-by-4.0",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "mit",
+    "Redistribution and use in source and binary forms, with or without\n * modification": "bsd",
+    "Redistribution and use in source and binary forms are permitted provided that: 1. Redistributions "
+    "of source code must retain this notice. THIS SOFTWARE IS PROVIDED BY THE AUTHORS": "bsd-2-clause",
+    "Redistribution and use in source and binary forms are permitted provided that: 1. Neither the name of "
+    "the owner may be used to endorse or promote products. THIS SOFTWARE IS PROVIDED BY THE AUTHORS": "bsd-3-clause",
 }
 
 
@@ -25,6 +35,15 @@ def test_notices(notice):
     assert [f.label for f in found] == [NOTICES[notice]]
 
 
+def test_every_notice_is_found_in_whole_texts(spark):
+    texts = [f"Intro. {notice} More" for notice in NOTICES] + ["An umbrella is held under mitigating clouds."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (set(r.labels.split(",")) - set(r.base_labels.split(",")), r.score > 0) for r in scan(docs).collect()}
+    for i, label in enumerate(NOTICES.values()):
+        assert found[i][1] and found[i][0] <= {label}, texts[i]
+    assert found[len(NOTICES)] == (set(), False)
+
+
 def test_base_places_equal_brute_force(spark, odd_texts):
     texts = odd_texts + list(NOTICES) + ["MIT-license mit LICENSE, mit licenses é mit_license", "mit license " * 4000, "summit license", "a license to mit"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, labels string")
