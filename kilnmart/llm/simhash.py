@@ -127,23 +127,25 @@ def near_groups(prints: DataFrame, max_bits: int = MAX_BITS, entry_limit: int =
 def _links(batches: Iterator[pa.RecordBatch], max_bits: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Links between fingerprints under the same entry, from rows sorted by entry."""
     entry, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    crowded = None  # the entry found to hold more than ``limit`` fingerprints
+    # The last two entries found to hold more than ``limit`` fingerprints: a batch
+    # may begin with the rest of one and end in the next.
+    crowded: list[int] = []
     for batch in batches:
         entry = np.concatenate([entry, batch["entry"].to_numpy()])
         prints = np.concatenate([prints, batch["fingerprint"].to_numpy()])
         # The last entry may go on in the next batch.
         whole = int(np.searchsorted(entry, entry[-1])) if len(entry) else 0
         if len(entry) - whole > limit:
-            crowded, whole = entry[-1], len(entry)
+            crowded, whole = [*(c for c in crowded[-1:] if c != entry[-1]), int(entry[-1])], len(entry)
         yield _links_within(entry[:whole], prints[:whole], max_bits, limit, crowded)
         entry, prints = entry[whole:], prints[whole:]
     yield _links_within(entry, prints, max_bits, limit, crowded)
 
 
-def _links_within(entry, prints, max_bits: int, limit: int, crowded) -> pa.RecordBatch:
+def _links_within(entry, prints, max_bits: int, limit: int, crowded: list[int]) -> pa.RecordBatch:
     last = np.searchsorted(entry, entry, side="right")
     size = last - np.searchsorted(entry, entry)
-    many = (size > limit) | (entry == crowded if crowded is not None else False)
+    many = (size > limit) | np.isin(entry, np.array(crowded, np.int64))
     position = np.flatnonzero((size > 1) & ~many)
     parent: dict[int, int] = {}
     links: list[tuple[int, int | None]] = [(int(x), None) for x in np.unique(prints[many])]

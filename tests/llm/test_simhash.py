@@ -1,9 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from kilnmart.llm.simhash import duplicate_groups, keep_one_per_group
+from kilnmart.llm.simhash import _links, duplicate_groups, keep_one_per_group
 from kilnmart.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string"
@@ -52,6 +53,15 @@ def test_groups_equal_brute_force(spark, entry_limit):
     assert sorted((r[0], r[1] % 2**64, r[2]) for r in got) == brute_groups(rows)
 
 
+@pytest.mark.parametrize("size", range(1, 12))
+def test_crowded_neighbours_are_whole_in_small_batches(size):
+    entries = [1] * 7 + [2] * 6 + [3] * 8 + [4] * 2
+    rows = pa.table({"entry": entries, "fingerprint": [1 << i for i in range(len(entries))]})
+    found = pa.Table.from_batches(_links(iter(rows.to_batches(max_chunksize=size)), 4, 3)).to_pylist()
+    assert {r["a"] for r in found if r["b"] is None} == {1 << i for i in range(21)}
+    assert [(r["a"], r["b"]) for r in found if r["b"] is not None] == [(1 << 21, 1 << 22)]
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d e", "x"), (1, "A b  c d e", "y"), (1, "A b  c d e", "y"), (None, "z", "z")], SCHEMA + ", component_id string")
     kept = keep_one_per_group(docs)
