@@ -15,9 +15,13 @@ The benchmark is the stated query set. It is held in every task and handled in
 blocks of ``BLOCK`` passages; documents are never shuffled, and every window of
 every document is compared.
 
-Defined cases: missing and empty texts hold nothing; items of fewer than
-``LEAST_WORDS`` words are too short to tell and are not searched; repeated
-rows are found each; an empty table or benchmark gives no findings.
+Items of fewer than ``LEAST_WORDS`` words are too short to be told when
+reworded. They are found where all their words stand in a row. In scripts
+written without spaces every character counts as a word.
+
+Defined cases: missing and empty texts hold nothing, and neither do items
+without words; repeated rows are found each; an empty table or benchmark gives
+no findings.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +60,10 @@ FOLDED[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = [
 ]
 FOLDED[0x41:0x5B] = range(0x61, 0x7B)
 
+# Characters of scripts without spaces between words, and the bytes they start with.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+UNSPACED_STARTS = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+
 
 class Passage(NamedTuple):
     item_id: object
@@ -74,9 +83,21 @@ class Space(NamedTuple):
     answers: list[set[str]]
 
 
+class ShortItems(NamedTuple):
+    """Items of a few words as a tree, whose nodes are numbered by depth."""
+
+    passages: list[Passage]
+    terms: pa.Array
+    edges: list[np.ndarray]  # by depth, sorted: node above * number of terms + word
+    ends: list[dict[int, list[int]]]  # by depth: the passages that end in a node
+
+
 def folded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words in lower case without punctuation, and the row of each."""
     raw, offsets = strings(texts)
+    if UNSPACED_STARTS[raw].any():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+        raw, offsets = strings(texts)
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(FOLDED[raw])]
     return words_of(pa.Array.from_buffers(pa.string(), len(texts), buffers))
 
@@ -88,7 +109,7 @@ def passages_of(benchmark: DataFrame) -> list[Passage]:
     words, cuts = np.array(words.to_pylist(), object), np.searchsorted(owner, np.arange(rows.num_rows + 1))
     result = []
     for item_id, a, b in zip(rows["item_id"].to_pylist(), cuts, cuts[1:]):
-        if b - a >= LEAST_WORDS:
+        if b > a:
             parts = np.array_split(words[a:b], -(-(b - a) // PASSAGE_WORDS))
             result += [Passage(item_id, part.tolist()) for part in parts]
     return sorted(result, key=str)
@@ -268,10 +289,57 @@ def search(space: Space, texts: pa.Array) -> dict[tuple[int, int], tuple[float,
     return found
 
 
-def _spaces(docs: DataFrame, benchmark: DataFrame) -> list:
-    texts, passages = whole_texts(docs), passages_of(benchmark)
-    blocks = [passages[i : i + BLOCK] for i in range(0, len(passages), BLOCK)]
-    return [docs.sparkSession.sparkContext.broadcast(latent_space(texts, block)) for block in blocks]
+def short_items(passages: list[Passage]) -> ShortItems:
+    """The tree of some passages; those that begin alike share nodes."""
+    terms = sorted({w for p in passages for w in p.words})
+    number = {w: i for i, w in enumerate(terms)}
+    above, edges, ends = {(): 0}, [], []
+    for depth in range(max(len(p.words) for p in passages)):
+        keys = {
+            tuple(p.words[: depth + 1]): above[tuple(p.words[:depth])] * len(terms) + number[p.words[depth]]
+            for p in passages
+            if len(p.words) > depth
+        }
+        edges.append(np.array(sorted(keys.values()), np.int64))
+        above = {words: int(np.searchsorted(edges[-1], key)) for words, key in keys.items()}
+        ends.append({})
+        for i, p in enumerate(passages):
+            if len(p.words) == depth + 1:
+                ends[-1].setdefault(above[tuple(p.words)], []).append(i)
+    return ShortItems(passages, pa.array(terms, pa.string()), edges, ends)
+
+
+def search_short(items: ShortItems, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float]]:
+    """By row and passage number: cosine and shared part, both 1, of every item that stands in a text."""
+    words, rows = folded_words(texts)
+    codes = _term_codes(words, items.terms).astype(np.int64)
+    found: dict[tuple[int, int], tuple[float, float]] = {}
+    start = np.arange(len(codes))
+    node = np.zeros(len(codes), np.int64)
+    for depth, (edges, ends) in enumerate(zip(items.edges, items.ends)):
+        inside = start + depth < len(codes)
+        start, node = start[inside], node[inside]
+        own = (rows[start + depth] == rows[start]) & (codes[start + depth] < len(items.terms))
+        start, node = start[own], node[own]
+        key = node * len(items.terms) + codes[start + depth]
+        node = np.minimum(np.searchsorted(edges, key), len(edges) - 1)
+        met = edges[node] == key
+        start, node = start[met], node[met]
+        last = np.isin(node, list(ends))
+        for pair in np.unique(rows[start[last]] * len(edges) + node[last]).tolist():
+            row, end = divmod(pair, len(edges))
+            found |= {(row, i): (1.0, 1.0) for i in ends[end]}
+    return found
+
+
+def _searches(docs: DataFrame, benchmark: DataFrame) -> list[tuple[Callable, Broadcast]]:
+    """Functions that search texts, each with what it needs, for all passages together."""
+    texts, passages, send = whole_texts(docs), passages_of(benchmark), docs.sparkSession.sparkContext.broadcast
+    long = [p for p in passages if len(p.words) >= LEAST_WORDS]
+    short = [p for p in passages if len(p.words) < LEAST_WORDS]
+    blocks = [long[i : i + BLOCK] for i in range(0, len(long), BLOCK)]
+    searches = [(search, send(latent_space(texts, block))) for block in blocks]
+    return searches + ([(search_short, send(short_items(short)))] if short else [])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -279,13 +347,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``shared`` is the part of the item's best passage that the document holds in order.
     """
-    spaces = _spaces(docs, benchmark)
+    searches = _searches(docs, benchmark)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             best: dict[tuple, tuple[float, float]] = {}
-            for space in spaces:
-                for (row, p), (cosine, shared) in search(space.value, batch["text"]).items():
+            for look, space in searches:
+                for (row, p), (cosine, shared) in look(space.value, batch["text"]).items():
                     key = row, space.value.passages[p].item_id
                     best[key] = max(best.get(key, (0.0, 0.0)), (shared, cosine))
             found = [(row, item, cosine, shared) for (row, item), (shared, cosine) in best.items()]
@@ -308,13 +376,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    spaces = _spaces(docs, benchmark)
+    searches = _searches(docs, benchmark)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keep = np.ones(batch.num_rows, bool)
-            for space in spaces:
-                keep[[row for row, _ in search(space.value, batch["text"])]] = False
+            for look, space in searches:
+                keep[[row for row, _ in look(space.value, batch["text"])]] = False
             yield batch.select(["document"]).filter(pa.array(keep))
 
     whole = docs.select("text", F.struct("*").alias("document"))

@@ -64,3 +64,21 @@ def test_short_items_of_common_words_are_found_among_rare_ones(spark):
     queries = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(table, queries).collect()}
     assert found == {(400 + i, i) for i in range(len(items))}
+
+
+def test_items_of_few_words_and_without_spaces_are_found(spark):
+    items = ["Where is Paris?", "Where is", "日本の首都はどこですか", "ประเทศไทย", "?!"]
+    docs = [
+        ("They ask: where is\nPARIS, again", {0, 1}),
+        ("Paris is where", set()),
+        ("where", set()),
+        ("is Paris there", set()),
+        ("質問。日本の首都はどこですか。東京", {2}),
+        ("首都は日本のどこですか", set()),
+        ("ใน ประเทศไทยมี", {3}),
+    ]
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(docs)], "doc_id long, text string").coalesce(1)
+    queries = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table, queries).collect()}
+    assert found == {(i, item) for i, (_, held) in enumerate(docs) for item in held}
+    assert {r.doc_id for r in drop_leaks(table, queries).collect()} == {i for i, (_, held) in enumerate(docs) if not held}
