@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kilnmart.llm import (
     decontamination,
     licenses,
+    middles,
     packing,
     personal_data,
     quality,
@@ -23,8 +24,11 @@ from kilnmart.llm import (
     scoring,
     sharding,
     simhash,
+    similar_sets,
     token_counts,
+    vector_codes,
 )
+from kilnmart.llm.text import stored
 
 MODEL_TOKENIZER = "byte_bpe_50k.json"
 CAPTION_TOKENIZER = "word_bpe_49k.json"
@@ -129,3 +133,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages of 100 bytes that stand earlier are removed."""
     cleaned = repeats.remove_repeats(documents(spark, folder))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, and that this can be undone."""
+    rearranged = middles.fill_in_middle(documents(spark, folder))
+    return rearranged.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middles.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share 85% of their four-word shingles."""
+    return similar_sets.similar_groups(documents(spark, folder))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of four bytes, its error, and the error of all vectors of its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    codes, codebooks = vector_codes.compress(vectors)
+    codes = stored(codes, "vector-codes")
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"),
+    )
