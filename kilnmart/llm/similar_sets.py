@@ -11,11 +11,12 @@ share a signature. Cells that are empty say nothing: a set with so many of them
 that a link could rest on them alone also gives signatures by a new deal, and by
 the last deal empty cells count as well. No link is lost.
 
-Sets that share a signature are only candidates. Those of a signature are first
-compared with the set that shares most signatures, which in a family of edited
-copies is their common source; sets that then still lie in different groups are
-compared with ever more others until none is left undecided. Neither all pairs
-of a group are formed at once, nor is a group gathered in one task.
+Sets that share a signature are only candidates. Each is first compared with the
+one set, of all that it shares a signature with, that shares most signatures: in a
+family of edited copies that is their common source. Where sets of one signature
+then still lie in different groups, those are compared with each other in blocks of
+bounded size, which return links, never pairs that fail. Signatures with the same
+sets count once.
 
 Defined cases: a missing or wordless text has no n-grams and links with nothing;
 copies of one text are one set; rows without ``doc_id`` keep their row and take
@@ -32,7 +33,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnmart.llm.text import bounds, coded, hashes_of, map_texts, mixed, stored, whole_texts, words_of
@@ -43,8 +44,8 @@ WORDS = 4
 PERCENT = 85
 # Ways to deal n-grams over partitions; each set needs a further one in at most a quarter of cases.
 DEALS = 8
-# Sets of a signature that the others are compared with, from the second pass on.
-CENTRES = 32
+# N-grams of one signature's sets that are compared in one piece.
+BLOCK_GRAMS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -200,23 +201,88 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signature, keys = signature[stop:], keys[stop:]
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) of documents whose sets share at least ``percent`` percent of their union."""
+def gram_lists(docs: DataFrame, needed: DataFrame, words: int = WORDS) -> DataFrame:
+    """(node, grams): the n-grams of the documents whose ids are in ``needed`` (node)."""
 
     def list_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, counts = shingle_sets(batch["text"], words)
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(ends, grams.view(np.int64))
+        lists = pa.ListArray.from_arrays(ends, pa.array(grams.view(np.int64)))
         return pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["node", "grams"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = whole_texts(docs, "doc_id").join(needed, "doc_id", "left_semi")
-    sets = stored(map_texts(texts, list_grams, f"node {kind}, grams array<long>"), "candidate-sets")
-    both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
+    wanted = needed.select(F.col("node").alias("doc_id")).distinct()
+    texts = whole_texts(docs, "doc_id").join(wanted, "doc_id", "left_semi")
+    return map_texts(texts, list_grams, f"node {kind}, grams array<long>")
+
+
+def links_to_centres(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Links (a, b) between each document and the best one that it shares a signature with."""
+    centres = members.groupBy("signature").agg(F.min("place").alias("centre"))
+    best = (
+        members.join(centres, "signature")
+        .where("place > centre")
+        .groupBy(F.col("place.node").alias("b"))
+        .agg(F.min("centre").alias("centre"))
+        .select(F.col("centre.node").alias("a"), "b")
+    )
+    both = best.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - common
-    return both.where(100 * common >= percent * union).select("a", "b").distinct()
+    return both.where(100 * common >= percent * union).select("a", "b")
+
+
+def links_in_blocks(
+    members: DataFrame, sets: DataFrame, percent: int = PERCENT, block_grams: int = BLOCK_GRAMS
+) -> DataFrame:
+    """Links (a, b) that join the components of each signature's members.
+
+    ``members`` has signature, node, component and size. Large signatures are cut
+    into blocks, and every two blocks meet once.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        first, second = _joining_links(table, percent)
+        a, b = (table["node"].take(pa.array(rows, pa.int64())) for rows in (first, second))
+        return pa.table({"a": a, "b": b})
+
+    blocks = members.groupBy("signature").agg(F.ceil(F.sum("size") / block_grams).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    meetings = F.transform(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1)),
+        lambda other: F.struct(F.least(other, "own").alias("a"), F.greatest(other, "own").alias("b")),
+    )
+    placed = members.join(blocks, "signature").withColumn("own", own)
+    met = placed.select("signature", "node", "component", F.explode(meetings).alias("meeting"))
+    kind = members.schema["node"].dataType.simpleString()
+    return met.join(sets, "node").groupBy("signature", "meeting").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
+
+
+def _joining_links(table: pa.Table, percent: int) -> tuple[list[int], list[int]]:
+    """Rows that link across components, one link for each two components joined."""
+    lists = table["grams"].combine_chunks()
+    _, grams = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    size = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    start = np.cumsum(size) - size
+    group, _ = coded(table["component"].combine_chunks())
+    group = group.copy()
+    held = np.zeros(len(grams), np.uint8)
+    first, second = [], []
+    for row in range(len(size) - 1):
+        later = slice(row + 1, None)
+        if (group[later] == group[row]).all():
+            continue
+        own = grams[start[row] : start[row] + size[row]]
+        held[own] = 1
+        common = np.add.reduceat(held[grams[start[row + 1] :]], start[later] - start[row + 1], dtype=np.int64)
+        held[own] = 0
+        near = 100 * common >= percent * (size[row] + size[later] - common)
+        for other in (np.flatnonzero(near & (group[later] != group[row])) + row + 1).tolist():
+            if group[other] != group[row]:
+                group[group == group[other]] = group[row]
+                first.append(row)
+                second.append(other)
+    return first, second
 
 
 def linked_documents(
@@ -224,7 +290,7 @@ def linked_documents(
     nodes: DataFrame,
     words: int = WORDS,
     percent: int = PERCENT,
-    centres: int = CENTRES,
+    block_grams: int = BLOCK_GRAMS,
 ) -> DataFrame:
     """(node, component) for documents that link to one with a different set.
 
@@ -232,46 +298,37 @@ def linked_documents(
     """
     shared = stored(shared_signatures(docs, words, percent), "shared-signatures")
     weights = shared.groupBy("set_key").agg((-F.count(F.lit(1))).alias("weight"))
-    named = nodes.join(weights, "set_key")
-    # Sets sort by ``place``: those that share most signatures come first.
+    # One signature stands for all that have the same sets.
+    contents = shared.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("sum")
+    )
+    kept = contents.groupBy("n", "sum").agg(F.min("signature").alias("signature")).select("signature")
     members = stored(
-        shared.join(named, "set_key").select(
-            "signature", F.struct("weight", "node").alias("place"), "size", F.col("node").alias("component")
-        ),
+        shared.join(kept, "signature", "left_semi")
+        .join(nodes.join(weights, "set_key"), "set_key")
+        # Sets sort by ``place``: those that share most signatures come first.
+        .select("signature", F.struct("weight", "node").alias("place"), "size"),
         "signature-members",
     )
-    links, count = None, 1
-    while True:
-        ranked = F.row_number().over(Window.partitionBy("signature").orderBy("place"))
-        chosen = members.withColumn("rank", ranked).where(F.col("rank") <= count)
-        facing = members.alias("m").join(chosen.alias("c"), "signature").where(
-            "m.place > c.place AND m.component <> c.component"
-            f" AND 100 * least(m.size, c.size) >= {percent} * greatest(m.size, c.size)"
-        )
-        pairs = cut_lineage(facing.selectExpr("c.place.node AS a", "m.place.node AS b").distinct())
-        found = stored(confirmed(docs, pairs, words, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = cut_lineage(connected_components(links))
-        members = cut_lineage(_undecided(members, chosen, groups))
-        if members.isEmpty():
-            return groups
-        count = centres
-
-
-def _undecided(members: DataFrame, chosen: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members not yet compared with all others, where these lie in several groups."""
-    done = chosen.groupBy("signature").agg(F.max("place").alias("last"))
-    left = members.join(done, "signature").where("place > last").drop("last", "component")
-    grouped = left.join(groups.withColumnRenamed("node", "of"), F.col("place.node") == F.col("of"), "left")
-    grouped = grouped.select("signature", "place", "size", F.coalesce("component", "place.node").alias("component"))
-    mixed_groups = grouped.groupBy("signature").agg(
-        F.min("component").alias("least"), F.max("component").alias("greatest")
+    sets = stored(gram_lists(docs, members.select("place.node"), words), "candidate-sets")
+    links = cut_lineage(links_to_centres(members, sets, percent))
+    groups = cut_lineage(connected_components(links))
+    grouped = members.select("signature", "place.node", "size").join(groups, "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    open_ones = (
+        grouped.groupBy("signature")
+        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .where("least <> greatest")
     )
-    return grouped.join(mixed_groups.where("least <> greatest").select("signature"), "signature", "left_semi")
+    undecided = grouped.join(open_ones.select("signature"), "signature", "left_semi")
+    more = cut_lineage(links_in_blocks(undecided, sets, percent, block_grams))
+    if more.isEmpty():
+        return groups
+    return connected_components(links.unionByName(more))
 
 
 def similar_groups(
-    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, centres: int = CENTRES
+    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, block_grams: int = BLOCK_GRAMS
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id): one row for each row of ``docs``.
 
@@ -284,7 +341,7 @@ def similar_groups(
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
     )
-    groups = linked_documents(docs, nodes, words, percent, centres)
+    groups = linked_documents(docs, nodes, words, percent, block_grams)
     components = nodes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sets.join(components, "set_key", "left").select(
         "doc_id",
