@@ -14,9 +14,10 @@ the last deal empty cells count as well. No link is lost.
 Sets that share a signature are only candidates. Each is first compared with the
 one set, of all that it shares a signature with, that shares most signatures: in a
 family of edited copies that is their common source. Where sets of one signature
-then still lie in different groups, those are compared with each other in blocks of
-bounded size, which return links, never pairs that fail. Signatures with the same
-sets count once.
+then still lie in different groups, those are compared with each other: few sets
+pair by pair, each pair once however many signatures it shares, and many sets in
+blocks of bounded size, which return links, never pairs that fail. Signatures with
+the same sets count once.
 
 Defined cases: a missing or wordless text has no n-grams and links with nothing;
 copies of one text are one set; rows without ``doc_id`` keep their row and take
@@ -44,7 +45,9 @@ WORDS = 4
 PERCENT = 85
 # Ways to deal n-grams over partitions; each set needs a further one in at most a quarter of cases.
 DEALS = 8
-# N-grams of one signature's sets that are compared in one piece.
+# Sets of one signature up to which they are compared pair by pair.
+FEW_SETS = 32
+# N-grams of one signature's sets that are compared in one piece beyond that.
 BLOCK_GRAMS = 1 << 20
 
 
@@ -216,20 +219,38 @@ def gram_lists(docs: DataFrame, needed: DataFrame, words: int = WORDS) -> DataFr
     return map_texts(texts, list_grams, f"node {kind}, grams array<long>")
 
 
-def links_to_centres(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links (a, b) between each document and the best one that it shares a signature with."""
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs (a, b) whose sets share at least ``percent`` percent of their union."""
+    both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
+    common = F.size(F.array_intersect("grams_a", "grams_b"))
+    union = F.size("grams_a") + F.size("grams_b") - common
+    return both.where(100 * common >= percent * union).select("a", "b")
+
+
+def best_centres(members: DataFrame) -> DataFrame:
+    """(a, b): each document b with the best one, a, that it shares a signature with."""
     centres = members.groupBy("signature").agg(F.min("place").alias("centre"))
-    best = (
+    return (
         members.join(centres, "signature")
         .where("place > centre")
         .groupBy(F.col("place.node").alias("b"))
         .agg(F.min("centre").alias("centre"))
         .select(F.col("centre.node").alias("a"), "b")
     )
-    both = best.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - common
-    return both.where(100 * common >= percent * union).select("a", "b")
+
+
+def open_pairs(members: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """All pairs (a, b) of a signature's members that lie in different components."""
+    return (
+        members.alias("x")
+        .join(members.alias("y"), "signature")
+        .where(
+            "x.node < y.node AND x.component <> y.component"
+            f" AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+        )
+        .selectExpr("x.node AS a", "y.node AS b")
+        .distinct()
+    )
 
 
 def links_in_blocks(
@@ -290,6 +311,7 @@ def linked_documents(
     nodes: DataFrame,
     words: int = WORDS,
     percent: int = PERCENT,
+    few_sets: int = FEW_SETS,
     block_grams: int = BLOCK_GRAMS,
 ) -> DataFrame:
     """(node, component) for documents that link to one with a different set.
@@ -311,24 +333,30 @@ def linked_documents(
         "signature-members",
     )
     sets = stored(gram_lists(docs, members.select("place.node"), words), "candidate-sets")
-    links = cut_lineage(links_to_centres(members, sets, percent))
+    links = cut_lineage(linked_pairs(best_centres(members), sets, percent))
     groups = cut_lineage(connected_components(links))
     grouped = members.select("signature", "place.node", "size").join(groups, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
-    open_ones = (
-        grouped.groupBy("signature")
-        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-        .where("least <> greatest")
+    undecided = grouped.groupBy("signature").agg(
+        F.min("component").alias("least"), F.max("component").alias("greatest"), F.count(F.lit(1)).alias("n")
+    )
+    undecided = undecided.where("least <> greatest").select("signature", "n")
+    left = cut_lineage(grouped.join(undecided, "signature"))
+    few, many = left.where(F.col("n") <= few_sets).drop("n"), left.where(F.col("n") > few_sets).drop("n")
+    more = cut_lineage(
+        linked_pairs(open_pairs(few, percent), sets, percent).unionByName(
+            links_in_blocks(many, sets, percent, block_grams)
+        )
     )
-    undecided = grouped.join(open_ones.select("signature"), "signature", "left_semi")
-    more = cut_lineage(links_in_blocks(undecided, sets, percent, block_grams))
-    if more.isEmpty():
-        return groups
-    return connected_components(links.unionByName(more))
+    return groups if more.isEmpty() else connected_components(links.unionByName(more))
 
 
 def similar_groups(
-    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, block_grams: int = BLOCK_GRAMS
+    docs: DataFrame,
+    words: int = WORDS,
+    percent: int = PERCENT,
+    few_sets: int = FEW_SETS,
+    block_grams: int = BLOCK_GRAMS,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id): one row for each row of ``docs``.
 
@@ -341,7 +369,7 @@ def similar_groups(
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
     )
-    groups = linked_documents(docs, nodes, words, percent, block_grams)
+    groups = linked_documents(docs, nodes, words, percent, few_sets, block_grams)
     components = nodes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sets.join(components, "set_key", "left").select(
         "doc_id",

@@ -50,10 +50,11 @@ def made_up_corpus(seed):
     return [(i, t, 0) for i, t in zip(rng.sample(range(10_000), len(texts)), texts)]
 
 
-@pytest.mark.parametrize("seed,block_grams", [(1, 1 << 20), (2, 900)])
-def test_groups_equal_comparing_all_pairs(spark, seed, block_grams):
+@pytest.mark.parametrize("seed,few_sets,block_grams", [(1, 4, 1 << 20), (2, 0, 900)])
+def test_groups_equal_comparing_all_pairs(spark, seed, few_sets, block_grams):
     rows = made_up_corpus(seed)
-    got = similar_groups(spark.createDataFrame(rows, SCHEMA), block_grams=block_grams).collect()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = similar_groups(docs, few_sets=few_sets, block_grams=block_grams).collect()
     assert sorted(tuple(r) for r in got) == plain_way(rows)
 
 
