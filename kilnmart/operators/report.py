@@ -45,6 +45,15 @@ def top_by_count(value: str | Column) -> Column:
     return F.mode(value, True)
 
 
+# Sorts after every other text, so that a missing category comes last in ties.
+_LAST_TEXT = "\U0010ffff"
+
+
+def top_category(product_type: str = "product_type") -> Column:
+    """Most frequent category, a missing one included; ties go to the smallest, NULL last."""
+    return F.nullif(top_by_count(F.coalesce(product_type, F.lit(_LAST_TEXT))), F.lit(_LAST_TEXT))
+
+
 def group_metrics(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
     """All report metrics of each group in one aggregation, before customer attributes."""
     return units.groupBy(*by).agg(
@@ -52,7 +61,7 @@ def group_metrics(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
         F.count(F.lit(1)).alias("count_order"),
         median_days().alias("median_time_order_completed"),
         *status_counts(),
-        top_by_count("product_type").alias("top_product_category"),
+        top_category().alias("top_product_category"),
         # Ties between craftsmen go to the lowest id; the name is looked up afterwards.
         top_by_count("craftsman_id").alias("top_craftsman_id"),
         F.greatest(F.max("product_load"), F.max("craftsman_load")).alias("dim_load"),
@@ -142,10 +151,9 @@ def category_counts(units: DataFrame) -> DataFrame:
 
 
 def top_category_month(units: DataFrame) -> DataFrame:
-    """Per group, the category bought most often, ties to the smallest by code point."""
-    ranked = category_counts(units).groupBy(*MART_GROUP).agg(
-        F.min(F.struct((-F.col("n_orders")).alias("neg"), "product_type")).alias("best")
-    )
+    """Per group, the category bought most often, ties to the smallest by code point, NULL last."""
+    order = F.struct((-F.col("n_orders")).alias("neg"), F.isnull("product_type").alias("missing"), "product_type")
+    ranked = category_counts(units).groupBy(*MART_GROUP).agg(F.min(order).alias("best"))
     return ranked.select(
         *MART_GROUP,
         F.col("best.product_type").alias("top_product_category"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnmart.functions import wall_time
-from kilnmart.operators import merge, quality
+from kilnmart.operators import merge, quality, trace
 from kilnmart.plans.load import (
     WarehouseLoad,
     default_load_time,
@@ -99,6 +99,12 @@ def source_join_losses(spark: SparkSession, folder: str) -> DataFrame:
     return intake.source_join_losses(feeds_of(spark, folder))
 
 
+def trace_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered order row with its outcome in a load of the folder's feeds."""
+    wh = read_warehouse(spark, given_tables(folder))
+    return trace.trace_order_rows(feeds_of(spark, folder), wh)
+
+
 def natural_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     lines = conform.accepted_lines(conform.union_sources(feeds_of(spark, folder)))
     return merge.natural_key_conflicts(lines)

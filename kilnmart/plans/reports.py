@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnmart.operators import analytics, approx, models, quality, report, resolution
+from kilnmart.operators.baskets import bought_together
 from kilnmart.operators.delta import EPOCH, delta_facts, delta_orders, delta_stamp, facts_of_groups
 from kilnmart.operators.delta import affected_history as history_of_affected
 from kilnmart.operators.keys import assign_ids
@@ -259,3 +260,8 @@ def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_twins(spark: SparkSession, folder: str) -> DataFrame:
     return quality.customer_twins(warehouse(spark, folder).d_customer)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten others with which it shares the most customers."""
+    return bought_together(warehouse(spark, folder).f_order)

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -152,6 +153,33 @@ MART_GROUP = ["customer_id", "report_period"]
 # The only report column allowed to be NULL.
 MART_NULLABLE = {"median_time_order_completed"}
 
+# Groups that a refresh could not write, and the required columns they lack.
+HELD_BACK_SCHEMA = StructType(
+    [
+        StructField("customer_id", LongType(), True),
+        StructField("report_period", StringType(), True),
+        StructField("null_columns", StringType(), True),
+    ]
+)
+
+# Report values whose changes are kept, each with its old and new value.
+HISTORY_VALUES = [
+    c
+    for c in MART_COLS
+    if c not in ("id", "customer_id", "customer_name", "customer_email", "report_period", "load_dttm")
+]
+HISTORY_SCHEMA = StructType(
+    [
+        StructField("refresh_no", IntegerType(), True),
+        *(MART_SCHEMA[c] for c in ("customer_id", "customer_name", "customer_email", "report_period")),
+        *(
+            StructField(f"{side}_{c}", MART_SCHEMA[c].dataType, True)
+            for c in HISTORY_VALUES
+            for side in ("old", "new")
+        ),
+    ]
+)
+
 # One entry per completed refresh: the newest stamp the refresh consumed.
 WATERMARK_SCHEMA = StructType(
     [

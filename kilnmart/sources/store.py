@@ -113,6 +113,10 @@ class Journal:
         row.coalesce(1).write.mode("append").parquet(self.path)
         self._entries().add((job_id, step, phase))
 
+    def count_published(self, step: str, except_job: str) -> int:
+        """How many other jobs have published ``step``."""
+        return len({j for j, s, p in self._entries() if (s, p) == (step, "published") and j != except_job})
+
     def begin(self, name: str) -> str:
         """The id of the unfinished run called ``name``, or of a new one."""
         runs = {j for j, step, _ in self._entries() if step == RUN and j.startswith(f"{name}.run-")}
