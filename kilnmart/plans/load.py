@@ -17,14 +17,16 @@ The steps, each staged then published (see ``kilnmart.sources.store``):
 4. ``f_order`` - resolve surrogate keys against the merged dimensions and
    upsert; only the months the batch touches are read and rewritten.
 
-A load is identified by its load time. Running it again after a stop skips
-published steps and republishes staged ones, so the warehouse ends as if it
-had run once; ids already given never change.
+A load is identified by its load time and the content of its batch, so two
+batches that share a load time are two loads. Running a load again after a stop
+skips published steps and republishes staged ones, so the warehouse ends as if
+it had run once; ids already given never change.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -88,6 +90,13 @@ def default_load_time(spark: SparkSession, feeds: TableSet) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day) + dt.timedelta(days=1)
 
 
+def content_digest(lines: DataFrame) -> str:
+    """A name for a set of distinct lines, whatever their order. NULLs count by their column."""
+    values = F.xxhash64(*LINE_COLS, *(F.isnull(c) for c in LINE_COLS)).cast("decimal(38,0)")
+    row = lines.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(values), F.lit(0)).alias("sum")).first()
+    return f"{row['n']}-{int(row['sum']) % 2**96:024x}"
+
+
 @dataclass
 class WarehouseLoad:
     """One batch load into the warehouse under ``root``."""
@@ -104,9 +113,18 @@ class WarehouseLoad:
     # 'error' stops the load before any table is written.
     on_duplicate: str = "pick"
 
-    @property
+    @cached_property
+    def batch_path(self) -> str:
+        """Where this run keeps its conformed, distinct lines; written when first asked for."""
+        path = f"{self.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
+        lines = self.lines() if self.lines else union_sources(read_feeds(self.spark, self.feeds))
+        lines.write.parquet(path)
+        return path
+
+    @cached_property
     def load_id(self) -> str:
-        return self.name or "load-" + self.load_ts.strftime("%Y%m%dT%H%M%S%f")
+        time = self.load_ts.strftime("%Y%m%dT%H%M%S%f")
+        return self.name or f"load-{time}-{content_digest(self.batch())}"
 
     @property
     def tables(self) -> TableSet:
@@ -124,7 +142,7 @@ class WarehouseLoad:
 
     def batch(self) -> DataFrame:
         """The conformed, distinct lines of this load, as staged."""
-        return self.spark.read.schema(LINE_SCHEMA).parquet(self.stage("batch")).select(*LINE_COLS)
+        return self.spark.read.schema(LINE_SCHEMA).parquet(self.batch_path).select(*LINE_COLS)
 
     def accepted(self) -> DataFrame:
         return accepted_lines(self.batch())
@@ -140,15 +158,7 @@ class WarehouseLoad:
     # ---- steps -----------------------------------------------------------
 
     def _step_batch(self) -> None:
-        spark = self.spark
-        staged_write(
-            self.journal,
-            self.load_id,
-            "batch",
-            self.lines or (lambda: union_sources(read_feeds(spark, self.feeds))),
-            self.stage("batch"),
-            lambda staged: None,
-        )
+        self.batch()
 
     def _step_reports(self) -> None:
         def compute() -> DataFrame:

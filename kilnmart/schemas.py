@@ -188,6 +188,21 @@ WATERMARK_SCHEMA = StructType(
     ]
 )
 
+# What each delivery did to each warehouse table.
+LEDGER_SCHEMA = StructType(
+    [
+        StructField("delivery_no", IntegerType(), True),
+        StructField("table", StringType(), True),
+        StructField("repeat_of", IntegerType(), True),
+        StructField("n_lines", LongType(), True),
+        StructField("n_inserted", LongType(), True),
+        StructField("n_updated", LongType(), True),
+        StructField("load_dttm", TimestampNTZType(), True),
+        StructField("content", StringType(), True),
+        StructField("run", StringType(), True),
+    ]
+)
+
 # Progress of a multi-step job, one row per finished step.
 JOURNAL_SCHEMA = StructType(
     [

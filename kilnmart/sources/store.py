@@ -117,6 +117,10 @@ class Journal:
         """How many other jobs have published ``step``."""
         return len({j for j, s, p in self._entries() if (s, p) == (step, "published") and j != except_job})
 
+    def published_steps(self, job_id: str) -> list[str]:
+        """The steps that a job has published, in the order of their names."""
+        return sorted(s for j, s, p in self._entries() if j == job_id and p == "published")
+
     def begin(self, name: str) -> str:
         """The id of the unfinished run called ``name``, or of a new one."""
         runs = {j for j, step, _ in self._entries() if step == RUN and j.startswith(f"{name}.run-")}
