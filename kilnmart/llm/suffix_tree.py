@@ -3,10 +3,15 @@
 The tree predicts a text byte by byte: lower-cased words with one space
 between them, then an end symbol. What comes next depends on the longest
 suffix of the text so far that the tree holds as a state. A context becomes a
-state when it is frequent enough (``LEAST_SHARE`` of all positions, which
-bounds the tree to ``DEPTH / LEAST_SHARE`` states on any corpus) and its next
-symbols diverge from those of the context one symbol shorter. Each state's
-distribution is smoothed with that of the next shorter state.
+state when it is frequent enough and its next symbols diverge from those of
+the context one symbol shorter. Each state's distribution is smoothed with
+that of the next shorter state, which weighs as many symbols as have been seen
+next.
+
+The least count of a context grows with the square root of the corpus
+(``least_count``). So a larger corpus gives a larger tree, with rarer and
+longer contexts, and yet a tree that every scoring task can hold: at most
+``DEPTH * sqrt(positions) / LEAST_FACTOR`` states.
 
 All training texts are counted; tasks add up their own counts first, and only
 the states reach the driver, which sends them to the scoring tasks.
@@ -28,15 +33,27 @@ from pyspark.sql import functions as F
 from kilnmart.llm.text import mixed, slices, strings
 from kilnmart.sources.store import cut_lineage
 
-DEPTH = 5
-LEAST_SHARE = 2e-6
-# Least divergence (Kullback-Leibler, in nats) from the next shorter context.
+# Longest context; with its next symbol it fills a 64-bit number.
+DEPTH = 7
+LEAST_FACTOR = 0.02
+# Least divergence (Kullback-Leibler, in nats) from the next shorter context,
+# beyond what chance gives: one for each next symbol, over the context's count.
 DIVERGENCE = 0.01
-# Weight of the next shorter state, in symbols.
-SHORTER_WEIGHT = 4.0
 SYMBOLS = 256
 END = 10  # a line feed, which never occurs inside or between words
 CACHE_BITS = 21
+# Distinct contexts that a counting task holds before it passes them on.
+HELD_GRAMS = 1 << 21
+
+
+def least_count(positions: int) -> float:
+    """Times a context must occur among so many positions to become a state."""
+    return LEAST_FACTOR * positions**0.5
+
+
+def _mask(symbols: int) -> int:
+    """The bits of the last ``symbols`` symbols, as a signed 64-bit number."""
+    return (1 << 8 * symbols) - 1 if symbols < 8 else -1
 
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,11 +90,12 @@ class SuffixTree:
             order = np.argsort(keys)
             keys, times = keys[order], times[order]
             states, owner = np.unique(keys >> np.uint64(8), return_inverse=True)
-            total = np.bincount(owner, weights=times) + SHORTER_WEIGHT
+            weight = np.bincount(owner).astype(np.float64)
+            total = np.bincount(owner, weights=times) + weight
             shorter = 10 ** self.look_up(keys, depth - 1)
             self.keys[depth], self.states[depth] = keys, states
-            self.logs[depth] = np.log10((times + SHORTER_WEIGHT * shorter) / total[owner])
-            self.leaves[depth] = np.log10(SHORTER_WEIGHT / total)
+            self.logs[depth] = np.log10((times + weight[owner] * shorter) / total[owner])
+            self.leaves[depth] = np.log10(weight / total)
         # Frequent grams are answered from a table with one place per hash.
         self.cached = np.full(1 << CACHE_BITS, np.uint64(2**64 - 1))
         self.answers = np.zeros(1 << CACHE_BITS)
@@ -126,23 +144,29 @@ def fit(texts: DataFrame) -> SuffixTree:
             new, n = np.unique(symbols_of(batch["text"])[0], return_counts=True)
             grams, owner = np.unique(np.concatenate([grams, new]), return_inverse=True)
             times = np.bincount(owner, weights=np.concatenate([times, n])).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times)], ["gram", "n"])
+            if len(grams) > HELD_GRAMS:
+                yield listed(grams, times)
+                grams, times = grams[:0], times[:0]
+        yield listed(grams, times)
+
+    def listed(grams: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times)], ["gram", "n"])
 
     grams = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     grams = cut_lineage(grams)
     total = grams.agg(F.sum("n")).first()[0] or 0
-    least = total * LEAST_SHARE
-    masks = F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(DEPTH + 1)))
+    least = least_count(total)
+    masks = F.array(*(F.struct(F.lit(d).alias("depth"), F.lit(_mask(d + 1)).cast("long").alias("mask")) for d in range(DEPTH + 1)))
     followed = (
         grams.select("gram", "n", F.inline(masks))
         .groupBy("depth", F.col("gram").bitwiseAND(F.col("mask")).alias("gram"))
         .agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("gram", 8))
+        .withColumn("context", F.shiftrightunsigned("gram", 8))
     )
     contexts = followed.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
     followed = cut_lineage(followed.join(contexts, ["depth", "context"]))
     # The same next symbol after the context that is one symbol shorter.
-    keep = F.element_at(F.array(*(F.lit((1 << 8 * d) - 1) for d in range(1, DEPTH + 1))), F.greatest("depth", F.lit(1)))
+    keep = F.element_at(F.array(*(F.lit(_mask(d)).cast("long") for d in range(1, DEPTH + 1))), F.greatest("depth", F.lit(1)))
     shorter = followed.select(
         (F.col("depth") + 1).alias("depth"), F.col("gram").alias("short"), (F.col("n") / F.col("total")).alias("q")
     )
@@ -152,11 +176,11 @@ def fit(texts: DataFrame) -> SuffixTree:
         .withColumn("short", F.col("gram").bitwiseAND(keep))
         .join(shorter, ["depth", "short"])
         .groupBy("depth", "context")
-        .agg(F.sum(p * F.log(p / F.col("q"))).alias("divergence"))
+        .agg((F.sum(p * F.log(p / F.col("q"))) - F.count("n") / F.first("total")).alias("divergence"))
         .where(F.col("divergence") >= DIVERGENCE)
     )
     kept = followed.join(states, ["depth", "context"], "left_semi").unionByName(followed.where("depth = 0"))
-    # At most SYMBOLS rows for each state, and 1 / LEAST_SHARE frequent grams.
+    # At most SYMBOLS rows for each state, and sqrt(total) / LEAST_FACTOR frequent grams.
     rows = kept.select("depth", "gram", "n").toArrow()
     depth, gram, n = (rows[c].to_numpy() for c in ("depth", "gram", "n"))
     counts = {int(d): (gram[depth == d].astype(np.uint64), n[depth == d]) for d in np.unique(depth)}

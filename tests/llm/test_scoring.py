@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kilnmart.llm.scoring import score_documents
-from kilnmart.llm.suffix_tree import SYMBOLS, fit
+from kilnmart.llm.suffix_tree import DEPTH, SYMBOLS, fit
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,10 +43,25 @@ def test_probabilities_of_next_symbols_add_up(spark):
     texts = ["the cat sat on the mat", "the dog sat", "", "a cat and a dog"] * 5
     tree = fit(spark.createDataFrame([(t,) for t in texts], "text string"))
     assert tree.keys
-    for context in (b"\n\n\n\n\n", b"the c", b" sat ", b"zzzzz", b"xx a "):
+    for context in (b"\n" * DEPTH, b"\n\nthe c", b"cat sat", b"zzzzzzz", b"zxx a d", "aé é é".encode()[-DEPTH:]):
+        context = context.rjust(DEPTH, b"\n")
         grams = np.array([int.from_bytes(context + bytes([s]), "big") for s in range(SYMBOLS)], np.uint64)
-        assert math.isclose((10 ** tree.look_up(grams, 5)).sum(), 1, abs_tol=1e-9)
+        assert math.isclose((10 ** tree.look_up(grams, DEPTH)).sum(), 1, abs_tol=1e-9)
     alone = [tree.score(pa.array([t]))[0] for t in texts[:4]]
     assert np.allclose(tree.score(pa.array(texts[:4])), alone)
     short = ["".join(p) for k in range(3) for p in product("ab", repeat=k)]
     assert (10 ** tree.score(pa.array(short))).sum() < 1
+
+
+def test_more_text_gives_more_states_and_longer_contexts(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeioustrnlé", k=rng.randint(2, 9))) for _ in range(5000)]
+    ranks = [1 / (i + 1) for i in range(5000)]
+    texts = [" ".join(rng.choices(words, ranks, k=300)) for _ in range(160)]
+    sizes, scores = [], []
+    for count in (15, 150):
+        tree = fit(spark.createDataFrame([(t,) for t in texts[:count]], "text string"))
+        sizes.append(sum(len(s) for s in tree.states.values()))
+        scores.append(tree.score(pa.array(texts[150:])).sum())
+        assert max(tree.states) == DEPTH
+    assert sizes[1] > sizes[0] and scores[1] > scores[0]
