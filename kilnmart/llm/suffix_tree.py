@@ -22,7 +22,7 @@ training texts every symbol is equally likely.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ from kilnmart.sources.store import cut_lineage
 
 # Longest context; with its next symbol it fills a 64-bit number.
 DEPTH = 7
+# Longest context that is counted everywhere.
+SHORT = 5
 LEAST_FACTOR = 0.02
 # Least divergence (Kullback-Leibler, in nats) from the next shorter context,
 # beyond what chance gives: one for each next symbol, over the context's count.
@@ -135,38 +137,79 @@ class SuffixTree:
         return np.add.reduceat(logs, offsets[:-1]) if len(texts) else np.zeros(0)
 
 
-def fit(texts: DataFrame) -> SuffixTree:
-    """Build the tree from the column ``text`` (no missing values)."""
+def _counted(texts: DataFrame, choose: Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
+    """How often each gram occurs that ``choose`` takes, with a depth, from those of all positions."""
+
+    def listed(depth: int, grams: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        depths = pa.array(np.full(len(grams), depth, np.int32))
+        return pa.RecordBatch.from_arrays([depths, pa.array(grams.view(np.int64)), pa.array(times)], ["depth", "gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in slices(batches):
-            new, n = np.unique(symbols_of(batch["text"])[0], return_counts=True)
-            grams, owner = np.unique(np.concatenate([grams, new]), return_inverse=True)
-            times = np.bincount(owner, weights=np.concatenate([times, n])).astype(np.int64)
-            if len(grams) > HELD_GRAMS:
-                yield listed(grams, times)
-                grams, times = grams[:0], times[:0]
-        yield listed(grams, times)
-
-    def listed(grams: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times)], ["gram", "n"])
-
-    grams = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = cut_lineage(grams)
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    least = least_count(total)
-    masks = F.array(*(F.struct(F.lit(d).alias("depth"), F.lit(_mask(d + 1)).cast("long").alias("mask")) for d in range(DEPTH + 1)))
+            for depth, grams in choose(symbols_of(batch["text"])[0]):
+                new, n = np.unique(grams, return_counts=True)
+                grams, times = held.get(depth, (new[:0], n[:0]))
+                grams, owner = np.unique(np.concatenate([grams, new]), return_inverse=True)
+                times = np.bincount(owner, weights=np.concatenate([times, n]), minlength=len(grams)).astype(np.int64)
+                held[depth] = grams, times
+                if len(grams) > HELD_GRAMS:
+                    yield listed(depth, *held.pop(depth))
+        for depth, counts in held.items():
+            yield listed(depth, *counts)
+
+    counted = texts.select("text").mapInArrow(count, "depth int, gram long, n long")
+    return cut_lineage(counted.groupBy("depth", "gram").agg(F.sum("n").alias("n")))
+
+
+def _followed(grams: DataFrame, depths: range, least: float) -> DataFrame:
+    """Frequent contexts of these depths with each next symbol, its count and the context's."""
+    masks = F.array(
+        *(F.struct(F.lit(d).alias("at"), F.lit(_mask(d + 1)).cast("long").alias("mask")) for d in depths)
+    )
     followed = (
-        grams.select("gram", "n", F.inline(masks))
-        .groupBy("depth", F.col("gram").bitwiseAND(F.col("mask")).alias("gram"))
+        grams.select(F.col("depth").alias("longest"), "gram", "n", F.inline(masks))
+        .where("at <= longest")
+        .groupBy(F.col("at").alias("depth"), F.col("gram").bitwiseAND(F.col("mask")).alias("gram"))
         .agg(F.sum("n").alias("n"))
         .withColumn("context", F.shiftrightunsigned("gram", 8))
     )
     contexts = followed.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-    followed = cut_lineage(followed.join(contexts, ["depth", "context"]))
+    return cut_lineage(followed.join(contexts, ["depth", "context"]))
+
+
+def fit(texts: DataFrame) -> SuffixTree:
+    """Build the tree from the column ``text`` (no missing values).
+
+    A first pass counts contexts of up to SHORT symbols. A longer context can
+    only be frequent if all strings of SHORT + 1 symbols in it are, so a second
+    pass counts the longer ones where that holds.
+    """
+    own = np.uint64(_mask(SHORT + 1))
+    grams = _counted(texts, lambda all_grams: iter([(SHORT, all_grams & own)]))
+    least = least_count(grams.agg(F.sum("n")).first()[0] or 0)
+    # At most sqrt(positions) / LEAST_FACTOR rows.
+    frequent = grams.where(F.col("n") >= least).select("gram").toArrow()["gram"].to_numpy().astype(np.uint64)
+    # Marks by hash: a wrongly marked string only makes the second pass count more.
+    bits = max(len(frequent) * 16, 2).bit_length()
+    marks = np.zeros(1 << bits, bool)
+    marks[(mixed(frequent) >> np.uint64(64 - bits)).astype(np.int64)] = True
+    marks = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def longer(all_grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        for depth in range(SHORT + 1, DEPTH + 1):
+            string = (all_grams >> np.uint64(8 * (depth - SHORT))) & own
+            all_grams = all_grams[marks.value[(mixed(string) >> np.uint64(64 - bits)).astype(np.int64)]]
+            yield depth, all_grams & np.uint64(_mask(depth + 1) % (1 << 64))
+
+    followed = _followed(grams, range(SHORT + 1), least)
+    long_grams = _counted(texts, longer)
+    for depth in range(SHORT + 1, DEPTH + 1):
+        followed = followed.unionByName(_followed(long_grams.where(F.col("depth") == depth), range(depth, depth + 1), least))
     # The same next symbol after the context that is one symbol shorter.
-    keep = F.element_at(F.array(*(F.lit(_mask(d)).cast("long") for d in range(1, DEPTH + 1))), F.greatest("depth", F.lit(1)))
+    keep = F.element_at(
+        F.array(*(F.lit(_mask(d)).cast("long") for d in range(1, DEPTH + 1))), F.greatest("depth", F.lit(1))
+    )
     shorter = followed.select(
         (F.col("depth") + 1).alias("depth"), F.col("gram").alias("short"), (F.col("n") / F.col("total")).alias("q")
     )
@@ -180,9 +223,10 @@ def fit(texts: DataFrame) -> SuffixTree:
         .where(F.col("divergence") >= DIVERGENCE)
     )
     kept = followed.join(states, ["depth", "context"], "left_semi").unionByName(followed.where("depth = 0"))
-    # At most SYMBOLS rows for each state, and sqrt(total) / LEAST_FACTOR frequent grams.
+    # At most SYMBOLS rows for each state, and 8 * sqrt(positions) / LEAST_FACTOR common grams.
     rows = kept.select("depth", "gram", "n").toArrow()
     depth, gram, n = (rows[c].to_numpy() for c in ("depth", "gram", "n"))
     counts = {int(d): (gram[depth == d].astype(np.uint64), n[depth == d]) for d in np.unique(depth)}
-    frequent = grams.where(F.col("n") >= least).select("gram").toArrow()["gram"].to_numpy()
-    return SuffixTree(counts, frequent.astype(np.uint64))
+    common = long_grams.where((F.col("depth") == DEPTH) & (F.col("n") >= least / 8)).select("gram").toArrow()["gram"]
+    marks.unpersist()
+    return SuffixTree(counts, common.to_numpy().astype(np.uint64))
