@@ -4,7 +4,7 @@ Texts are compared as lower-case words, so case, line breaks and punctuation
 do not matter. Every license has a rule for each way notices are phrased (an
 SPDX line, a grant, a versioned title, a web address, a bare name). Licenses
 that are often pasted without their title are known by the wording of their
-body. A rule is tried only on texts that hold its keyword. Overlapping findings are settled
+body. A rule is tried only on texts that hold one of its keywords. Overlapping findings are settled
 by order: a finding is dropped when it lies inside one of a stronger or equal
 rule. The score is that of the strongest finding that stays.
 
@@ -35,31 +35,31 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-# Label, keyword that every notice holds, name as a regular expression over
-# words, version ("" for none), SPDX identifier in words.
+# Label, keywords of which every notice holds one, name as a regular expression
+# over words, version ("" for none), SPDX identifier in words.
 LICENSES = [
     ("mit", "mit", "mit", "", "mit"),
     ("mit-0", "mit", "mit no attribution", "", "mit 0"),
     ("apache-1.1", "apache", "apache(?: software)?", "1 1", "apache 1 1"),
     ("apache-2.0", "apache", "apache(?: software)?", "2(?: 0)?", "apache 2 0"),
-    ("gpl-1.0", "g", "(?:gnu )?(?:general public|gpl)", "1(?: 0)?", "gpl 1 0"),
-    ("gpl-2.0", "g", "(?:gnu )?(?:general public|gpl)", "2(?: 0)?", "gpl 2 0"),
-    ("gpl-3.0", "g", "(?:gnu )?(?:general public|gpl)", "3(?: 0)?", "gpl 3 0"),
-    ("lgpl-2.0", "l", "(?:gnu )?(?:library general public|lgpl)", "2(?: 0)?", "lgpl 2 0"),
-    ("lgpl-2.1", "l", "(?:gnu )?(?:lesser general public|lgpl)", "2 1", "lgpl 2 1"),
-    ("lgpl-3.0", "l", "(?:gnu )?(?:lesser general public|lgpl)", "3(?: 0)?", "lgpl 3 0"),
-    ("agpl-1.0", "a", "affero general public", "1(?: 0)?", "agpl 1 0"),
-    ("agpl-3.0", "a", "(?:gnu )?(?:affero general public|agpl)", "3(?: 0)?", "agpl 3 0"),
+    ("gpl-1.0", "general public|gpl", "(?:gnu )?(?:general public|gpl)", "1(?: 0)?", "gpl 1 0"),
+    ("gpl-2.0", "general public|gpl", "(?:gnu )?(?:general public|gpl)", "2(?: 0)?", "gpl 2 0"),
+    ("gpl-3.0", "general public|gpl", "(?:gnu )?(?:general public|gpl)", "3(?: 0)?", "gpl 3 0"),
+    ("lgpl-2.0", "general public|lgpl", "(?:gnu )?(?:library general public|lgpl)", "2(?: 0)?", "lgpl 2 0"),
+    ("lgpl-2.1", "general public|lgpl", "(?:gnu )?(?:lesser general public|lgpl)", "2 1", "lgpl 2 1"),
+    ("lgpl-3.0", "general public|lgpl", "(?:gnu )?(?:lesser general public|lgpl)", "3(?: 0)?", "lgpl 3 0"),
+    ("agpl-1.0", "affero|agpl", "affero general public", "1(?: 0)?", "agpl 1 0"),
+    ("agpl-3.0", "affero|agpl", "(?:gnu )?(?:affero general public|agpl)", "3(?: 0)?", "agpl 3 0"),
     ("gfdl-1.2", "free", "(?:gnu )?free documentation", "1 2", "gfdl 1 2"),
     ("gfdl-1.3", "free", "(?:gnu )?free documentation", "1 3", "gfdl 1 3"),
-    ("mpl-1.1", "m", "(?:mozilla public|mpl)", "1 1", "mpl 1 1"),
-    ("mpl-2.0", "m", "(?:mozilla public|mpl)", "2(?: 0)?", "mpl 2 0"),
-    ("epl-1.0", "e", "(?:eclipse public|epl)", "1(?: 0)?", "epl 1 0"),
-    ("epl-2.0", "e", "(?:eclipse public|epl)", "2(?: 0)?", "epl 2 0"),
-    ("cddl-1.0", "d", "(?:common development and distribution|cddl)", "1(?: 0)?", "cddl 1 0"),
-    ("cddl-1.1", "d", "(?:common development and distribution|cddl)", "1 1", "cddl 1 1"),
-    ("eupl-1.1", "eu", "(?:european union public|eupl)", "1 1", "eupl 1 1"),
-    ("eupl-1.2", "eu", "(?:european union public|eupl)", "1 2", "eupl 1 2"),
+    ("mpl-1.1", "mozilla|mpl", "(?:mozilla public|mpl)", "1 1", "mpl 1 1"),
+    ("mpl-2.0", "mozilla|mpl", "(?:mozilla public|mpl)", "2(?: 0)?", "mpl 2 0"),
+    ("epl-1.0", "eclipse|epl", "(?:eclipse public|epl)", "1(?: 0)?", "epl 1 0"),
+    ("epl-2.0", "eclipse|epl", "(?:eclipse public|epl)", "2(?: 0)?", "epl 2 0"),
+    ("cddl-1.0", "common development|cddl", "(?:common development and distribution|cddl)", "1(?: 0)?", "cddl 1 0"),
+    ("cddl-1.1", "common development|cddl", "(?:common development and distribution|cddl)", "1 1", "cddl 1 1"),
+    ("eupl-1.1", "european union|eupl", "(?:european union public|eupl)", "1 1", "eupl 1 1"),
+    ("eupl-1.2", "european union|eupl", "(?:european union public|eupl)", "1 2", "eupl 1 2"),
     ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)", "", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(?:new bsd|bsd 3 clause|3 clause bsd|modified bsd)", "", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)", "", "bsd 4 clause"),
@@ -70,9 +70,10 @@ LICENSES = [
     ("bsl-1.0", "boost", "boost software", "1(?: 0)?", "bsl 1 0"),
     ("unlicense", "unlicense", "unlicense", "", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl", "", "wtfpl"),
+    ("sspl-1.0", "server side|sspl", "(?:server side public|sspl)", "1(?: 0)?", "sspl 1 0"),
     ("artistic-1.0", "artistic", "artistic", "1(?: 0)?", "artistic 1 0"),
     ("artistic-2.0", "artistic", "artistic", "2(?: 0)?", "artistic 2 0"),
-    ("python-2.0", "python", "(?:python software foundation|psf)", "2(?: 0)?", "python 2 0"),
+    ("python-2.0", "python|psf", "(?:python software foundation|psf)", "2(?: 0)?", "python 2 0"),
     ("ofl-1.1", "open", "(?:sil )?open font", "1 1", "ofl 1 1"),
     ("odbl-1.0", "open", "open database", "1(?: 0)?", "odbl 1 0"),
     ("ms-pl", "microsoft", "microsoft public", "", "ms pl"),
@@ -82,7 +83,13 @@ LICENSES = [
     ("php-3.01", "php", "php", "3 01", "php 3 01"),
     ("cc0-1.0", "cc0", "cc0", "1(?: 0)?", "cc0 1 0"),
 ] + [
-    (f"cc-{kind}-{major}.0", "c", f"(?:cc {words}|creative commons {names})", f"{major}(?: 0)?", f"cc {words} {major} 0")
+    (
+        f"cc-{kind}" + (f"-{major}.0" if major else ""),
+        "cc by|creative commons",
+        f"(?:cc {words}|creative commons {names})",
+        f"{major}(?: 0)?" if major else "",
+        f"cc {words} {major} 0" if major else f"cc {words}",
+    )
     for kind, words, names in [
         ("by", "by", "attribution"),
         ("by-sa", "by sa", "attribution share ?alike"),
@@ -91,29 +98,54 @@ LICENSES = [
         ("by-nc-sa", "by nc sa", "attribution non ?commercial share ?alike"),
         ("by-nc-nd", "by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s?"),
     ]
-    for major in (2, 3, 4)
+    for major in (2, 3, 4, None)
+] + [
+    # Families named without a version; a longer finding with one hides these.
+    ("apache", "apache", "apache(?: software)?", "", "apache"),
+    ("gpl", "general public|gpl", "(?:gnu )?(?:general public|gpl)", "", "gpl"),
+    ("lgpl", "general public|lgpl", "(?:gnu )?(?:lesser general public|library general public|lgpl)", "", "lgpl"),
+    ("agpl", "affero|agpl", "(?:gnu )?(?:affero general public|agpl)", "", "agpl"),
+    ("mpl", "mozilla|mpl", "(?:mozilla public|mpl)", "", "mpl"),
+    ("epl", "eclipse|epl", "(?:eclipse public|epl)", "", "epl"),
+    ("sspl", "server side|sspl", "(?:server side public|sspl)", "", "sspl"),
 ]
 
 UNDER = r"under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+# Words after a bare name which show that it means an institute or a program.
+OTHER_SENSE = (
+    r"(?! (?:supervision|guidance|press|professors?|researchers?|research|labs?|laboratory|students?|"
+    r"university|institute|media|direction|management|rules|conditions|control|server|foundation)\b)"
+)
 # How notices are phrased, with the score of a finding.
 NOTICES = [
     (r"spdx licen[cs]e identifier {spdx}(?: only| or later)?", 1.0),
     (
         r"(?:licen[cs]ed|released|distributed|published|provided|available|redistribute it) "
         + UNDER
-        + r"{name}(?: licen[cs]e)?(?:{version})",
+        + r"{name}(?: licen[cs]e)?(?:{version})"
+        + OTHER_SENSE,
         0.95,
     ),
-    (r"{name} licen[cs]e(?:{version})", 0.8),
+    # The second of two licenses.
+    (
+        r"licen[cs]ed " + UNDER + r"\S+(?: \S+){{0,6}}? (?:and|or) (?:under )?(?:the )?{name}(?: licen[cs]e)?(?:{version})"
+        + OTHER_SENSE,
+        0.85,
+    ),
+    (r"{name} licen[cs]ed?(?:{version})", 0.8),
     (r"(?:opensource org|spdx org|creativecommons org|choosealicense com) licen[cs]es {spdx}", 0.8),
     (r"licen[cs]e (?:is )?(?:the )?{name}(?:{version})", 0.6),
 ]
 
 # Without a verb before it, only a name with its version tells a license.
-VERSIONED_NOTICE = (UNDER + r"{name}(?: licen[cs]e)?(?:{version})", 0.4)
+LATER = r"(?:or (?:any )?(?:later|newer)|only)"
+VERSIONED_NOTICES = [
+    (r"{name}(?: licen[cs]e)?(?:{version}) " + LATER, 0.7),
+    (UNDER + r"{name}(?: licen[cs]e)?(?:{version})", 0.4),
+]
 
-# Words between two parts of one license body.
-GAP = r"(?:(?! this software is provided by| redistribution and use in) \S+){0,300}?"
+# Any words between two parts of one license body, up to the next body's start.
+GAP = r"(?:(?! this software is provided by| redistribution and use in| permission is hereby granted) \S+)*?"
 GRANTED = "permission is hereby granted free of charge to any person"
 REDISTRIBUTION = "redistribution and use in source and binary forms"
 DISCLAIMED = GAP + " this software is provided by"
@@ -155,18 +187,22 @@ BODIES = [
         ("agpl", "affero general public", (3,)),
     ]
     for major in versions
+] + [
+    (f"cc-{kind.replace(' ', '-')}-{major}.0", f"cc {kind} {major} 0", "")
+    for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
+    for major in (2, 3, 4)
 ]
 
 # Every rule needs one of these.
 HINTS = "|".join(
-    ["licen[cs]", f"{UNDER}(?:{'|'.join(name for _, _, name, _, _ in LICENSES)})", *sorted({b[1] for b in BODIES})]
+    ["licen[cs]", f"[0-9] {LATER} ", f"{UNDER}(?:{'|'.join(name for _, _, name, _, _ in LICENSES)})", *sorted({b[1] for b in BODIES})]
 )
 
 
 class Rule(NamedTuple):
     order: int
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: re.Pattern
     score: float
 
@@ -180,18 +216,19 @@ class Finding(NamedTuple):
 
 def signature_rules() -> list[Rule]:
     """One rule for each license and notice, and for each body; lower ``order`` wins."""
-    found = [(BODY_SCORE, [(label, opening, opening + rest)]) for label, opening, rest in BODIES]
-    for notice, score in [*NOTICES, VERSIONED_NOTICE]:
+    found = [(BODY_SCORE, [(label, (opening,), opening + rest)]) for label, opening, rest in BODIES]
+    for notice, score in [*NOTICES, *VERSIONED_NOTICES]:
         level = []
-        for label, keyword, name, version, spdx in LICENSES:
-            if version or notice != VERSIONED_NOTICE[0]:
+        for label, keywords, name, version, spdx in LICENSES:
+            if version or (notice, score) not in VERSIONED_NOTICES:
                 versioned = f" ?v(?:ersion)? ?{version}| {version}" if version else ""
-                level.append((label, keyword, notice.format(name=name, version=versioned, spdx=spdx)))
+                needed = (spdx,) if "{spdx}" in notice else tuple(keywords.split("|"))
+                level.append((label, needed, notice.format(name=name, version=versioned, spdx=spdx)))
         found.append((score, level))
     return [
-        Rule(order, label, keyword, re.compile(f"(?<= ){text}(?= )"), score)
+        Rule(order, label, keywords, re.compile(f"(?<= ){text}(?= )"), score)
         for order, (score, level) in enumerate(sorted(found, key=lambda f: -f[0]))
-        for label, keyword, text in level
+        for label, keywords, text in level
     ]
 
 
@@ -200,7 +237,7 @@ def findings_in(words: str, rules: list[Rule]) -> list[Finding]:
     found = [
         (rule.order, m.start(), m.end(), rule.label, rule.score)
         for rule in rules
-        if rule.keyword in words
+        if any(keyword in words for keyword in rule.keywords)
         for m in rule.pattern.finditer(words)
     ]
     kept: list[Finding] = []

@@ -23,6 +23,22 @@ NOTICES = {
     "the owner may be used to endorse or promote products. THIS SOFTWARE IS PROVIDED BY THE AUTHORS": "bsd-3-clause",
 }
 
+# Further notices, with all labels that they give.
+MORE_NOTICES = {
+    "licensed under the GNU GPL": ["gpl"],
+    "licensed under the LGPL": ["lgpl"],
+    "It is MIT licensed": ["mit"],
+    "GPL v2 or later": ["gpl-2.0"],
+    "CC BY-SA 4.0": ["cc-by-sa-4.0"],
+    "Server Side Public License": ["sspl"],
+    "SPDX-License-Identifier: BSL-1.0": ["bsl-1.0"],
+    "dual licensed under MIT and Apache 2.0": ["apache-2.0", "mit"],
+    "the artist was released under mit supervision": [],
+    "an apache server runs under the hood, or later": [],
+    "Redistribution and use in source and binary forms are permitted. " + "further terms " * 400
+    + "THIS SOFTWARE IS PROVIDED BY THE AUTHORS": ["bsd-2-clause"],
+}
+
 
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -44,6 +60,25 @@ def test_every_notice_is_found_in_whole_texts(spark):
     assert found[len(NOTICES)] == (set(), False)
 
 
+def test_labels_of_further_notices(spark):
+    texts = [f"Intro. {notice}. More" for notice in MORE_NOTICES]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [",".join(labels) for labels in MORE_NOTICES.values()]
+
+
+def test_suppression_equals_brute_force():
+    rules = signature_rules()
+    for notice in [*NOTICES, *MORE_NOTICES, " ".join([*NOTICES, *MORE_NOTICES])]:
+        words = f" {' '.join(words_of(notice))} "
+        found = [(r.order, m.start(), -m.end(), r.label) for r in rules for m in r.pattern.finditer(words)]
+        kept = []
+        for order, start, end, label in sorted(found):
+            if not any(s <= start and -end <= -e for _, s, e, _ in kept):
+                kept.append((order, start, end, label))
+        assert sorted((s, -e, label) for _, s, e, label in kept) == sorted(f[:3] for f in findings_in(words, rules))
+
+
 def test_base_places_equal_brute_force(spark, odd_texts):
     texts = odd_texts + list(NOTICES) + ["MIT-license mit LICENSE, mit licenses é mit_license", "mit license " * 4000, "summit license", "a license to mit"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, labels string")
