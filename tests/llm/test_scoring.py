@@ -44,7 +44,7 @@ def test_probabilities_of_next_symbols_add_up(spark):
     tree = fit(spark.createDataFrame([(t,) for t in texts], "text string"))
     assert tree.keys
     for context in (b"\n" * DEPTH, b"\n\nthe c", b"cat sat", b"zzzzzzz", b"zxx a d", "aé é é".encode()[-DEPTH:]):
-        context = context.rjust(DEPTH, b"\n")
+        context = context[-DEPTH:].rjust(DEPTH, b"\n")
         grams = np.array([int.from_bytes(context + bytes([s]), "big") for s in range(SYMBOLS)], np.uint64)
         assert math.isclose((10 ** tree.look_up(grams, DEPTH)).sum(), 1, abs_tol=1e-9)
     alone = [tree.score(pa.array([t]))[0] for t in texts[:4]]
@@ -53,7 +53,7 @@ def test_probabilities_of_next_symbols_add_up(spark):
     assert (10 ** tree.score(pa.array(short))).sum() < 1
 
 
-def test_more_text_gives_more_states_and_longer_contexts(spark):
+def test_more_text_gives_more_states_and_better_scores(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("aeioustrnlé", k=rng.randint(2, 9))) for _ in range(5000)]
     ranks = [1 / (i + 1) for i in range(5000)]
