@@ -1,11 +1,13 @@
 """The monthly customer report and its building blocks.
 
 A *group* is one ``(customer_id, report_period)`` pair. Every metric of a
-group comes out of a single hash aggregation over the order units: sums and
-counters combine map-side, the exact median keeps a small map of day counts
-per group, and the top category and top craftsman use ``mode`` with
-deterministic ties, so no window or second shuffle is needed. The customer
-dimension is joined to the aggregated groups afterwards.
+group but one comes out of a single hash aggregation over the order units:
+sums and counters combine map-side, the exact median keeps a small map of day
+counts per group, and the top category uses ``mode`` with deterministic ties.
+The top craftsman has an aggregation of its own, which counts per craftsman
+first: a customer may buy from any number of craftsmen in a month, and no
+buffer has to hold them all. The customer dimension is joined to the
+aggregated groups afterwards.
 
 ``mode`` is only ever applied to scalar columns: over a struct it proved
 unreliable when partial buffers are merged.
@@ -55,18 +57,24 @@ def top_category(product_type: str = "product_type") -> Column:
 
 
 def group_metrics(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
-    """All report metrics of each group in one aggregation, before customer attributes."""
-    return units.groupBy(*by).agg(
+    """All report metrics of each group, before customer attributes."""
+    metrics = units.groupBy(*by).agg(
         gross(),
         F.count(F.lit(1)).alias("count_order"),
         median_days().alias("median_time_order_completed"),
         *status_counts(),
         top_category().alias("top_product_category"),
-        # Ties between craftsmen go to the lowest id; the name is looked up afterwards.
-        top_by_count("craftsman_id").alias("top_craftsman_id"),
         F.greatest(F.max("product_load"), F.max("craftsman_load")).alias("dim_load"),
         F.max("fact_load").alias("fact_load"),
     )
+    return metrics.join(top_craftsman(units, by), by, "left")
+
+
+def top_craftsman(units: DataFrame, by: list[str] = MART_GROUP) -> DataFrame:
+    """Per group, the id of the craftsman with the most units, ties to the lowest id."""
+    counts = units.groupBy(*by, "craftsman_id").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("neg"), "craftsman_id"))
+    return counts.groupBy(*by).agg(best["craftsman_id"].alias("top_craftsman_id"))
 
 
 # Extra column of report rows built with ``stamp=True``: the newest fact or

@@ -13,11 +13,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_report_has_no_python_and_one_group_shuffle(spark):
+def test_report_has_no_python_and_no_buffer_of_craftsmen(spark):
     wh = read_warehouse(spark, given_tables(scale_dir("0.01")))
     plan = plan_of(customer_report(wh))
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+    # Metrics by group, craftsman counts, and the best of these by group; joining them needs no other.
+    assert plan.count("Exchange hashpartitioning(customer_id") == 3
+    assert "mode(craftsman_id" not in plan
     assert "partial_sum" in plan or "partial_count" in plan
 
 
