@@ -16,6 +16,7 @@ from kilnmart.operators import analytics, approx, models, quality, report, resol
 from kilnmart.operators.baskets import bought_together
 from kilnmart.operators.delta import EPOCH, delta_facts, delta_orders, delta_stamp, facts_of_groups
 from kilnmart.operators.delta import affected_history as history_of_affected
+from kilnmart.operators.forecast import forecast_demand as forecast_units
 from kilnmart.operators.keys import assign_ids
 from kilnmart.operators.star import known_customers, order_units
 from kilnmart.operators.star import order_detail as flatten
@@ -239,6 +240,12 @@ def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.classify_listings(wh.d_product, listings)
 
 
+def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Units ordered and forecast for each product, over the last seven months."""
+    wh = warehouse(spark, folder)
+    return forecast_units(wh.f_order, wh.d_product)
+
+
 # ---- warehouse checks -----------------------------------------------------
 
 
