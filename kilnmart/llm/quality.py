@@ -13,9 +13,9 @@ the scores of a whole language up or down. So each language has its own least
 score, taken from its target documents. Each of them is scored with its own
 n-grams taken out of the target, as if it had not been chosen.
 
-Counts cover every document; only the choice of target documents is bounded
-(``target_rows``, the ones with the smallest hashed ids), so their ids can be
-sent to all tasks. The tables of counts have a fixed size.
+Counts and least scores cover every trusted document. The tables of counts
+have a fixed size, and so has the table of trusted scores, which are counted
+to the nearest ``SCORE_STEP``.
 
 Defined cases: a missing or empty text has no words and fails the plain
 rules; without any trusted document the score is 0; in a language without
@@ -38,7 +38,7 @@ from kilnmart.llm.text import coded, map_texts, mixed, slices, strings, whole_te
 
 GRAM_BYTES = 3
 TABLE_SIZE = 1 << 16
-TARGET_ROWS = 20_000
+SCORE_STEP = 1e-5
 # Weight of the corpus in the target's multinomial, in n-grams.
 PRIOR_GRAMS = 1000
 # Part of a language's trusted documents that may score below its least score.
@@ -52,10 +52,9 @@ RULES = (
 )
 
 
-def trusted_ids(labels: DataFrame, rows: int = TARGET_ROWS) -> DataFrame:
-    """Ids of at most ``rows`` documents labelled good and not toxic."""
-    good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good and not toxic."""
+    return labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def judge(
@@ -101,7 +100,7 @@ def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def gram_counts(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """How often each slot of the n-gram table occurs in the corpus and in the target."""
-    marked = F.broadcast(trusted.select("doc_id", F.lit(True).alias("trusted")))
+    marked = trusted.select("doc_id", F.lit(True).alias("trusted"))
     texts = whole_texts(docs, "doc_id").join(marked, "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +140,16 @@ def _ratios(counts: np.ndarray, slots: np.ndarray, target: np.ndarray, size: np.
 
 
 def left_out_scores(texts: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """The score of each target text, had it not been in the target."""
+    """The score of each target text, had it not been in the target.
+
+    Other texts get a score without meaning.
+    """
     slots, owner = grams(texts)
     entries, times = np.unique(owner * TABLE_SIZE + slots, return_counts=True)
     row, slot = np.divmod(entries, TABLE_SIZE)
     own = np.bincount(owner, minlength=len(texts))
-    ratios = _ratios(counts, slot, counts[1][slot] - times, counts[1].sum() - own[row])
+    others = np.maximum(counts[1][slot] - times, 0)
+    ratios = _ratios(counts, slot, others, np.maximum(counts[1].sum() - own[row], 0))
     return np.bincount(row, weights=times * ratios, minlength=len(texts)) / np.maximum(own, 1)
 
 
@@ -156,27 +159,41 @@ def least_scores(docs: DataFrame, trusted: DataFrame, counts: np.ndarray, share:
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch["text"]
         sound = pa.array(~fails(plain_rules(texts)))
-        columns = [batch["_language"], pa.array(left_out_scores(texts, counts))]
-        return pa.RecordBatch.from_arrays([c.filter(sound) for c in columns], ["language", "score"])
-
-    texts = whole_texts(docs, "doc_id", "_language").join(F.broadcast(trusted), "doc_id", "left_semi")
-    by_language: dict[str | None, list[float]] = {}
-    for language, value in map_texts(texts, score, "language string, score double").collect():  # trusted rows only
-        by_language.setdefault(language, []).append(value)
-    centres = {language: float(np.median(values)) for language, values in by_language.items()}
-    below = {language: np.array(values) - centres[language] for language, values in by_language.items()}
-
-    def lowest(distances: np.ndarray) -> float:
+        steps = np.rint(left_out_scores(texts, counts) / SCORE_STEP).astype(np.int64)
+        columns = [batch["doc_id"], batch["_language"], pa.array(steps)]
+        return pa.RecordBatch.from_arrays([c.filter(sound) for c in columns], ["doc_id", "language", "step"])
+
+    # All texts are scored where they lie, so that only ids and scores move to the trusted ids.
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = map_texts(whole_texts(docs, "doc_id", "_language"), score, f"doc_id {kind}, language string, step long")
+    found = scored.join(trusted, "doc_id", "left_semi").groupBy("language", "step").agg(F.count(F.lit(1)))
+    by_language: dict[str | None, list[tuple[int, int]]] = {}
+    for language, step, times in found.collect():  # one row for each distinct step
+        by_language.setdefault(language, []).append((step, times))
+    tables = {language: np.array(sorted(rows)).T for language, rows in by_language.items()}
+    centres = {language: quantile(steps * SCORE_STEP, times, 0.5) for language, (steps, times) in tables.items()}
+    below = {language: (steps * SCORE_STEP - centres[language], times) for language, (steps, times) in tables.items()}
+
+    def lowest(distances: np.ndarray, times: np.ndarray) -> float:
         # Too few to show how far down a share of this size lies: twice as far as the last one.
-        return float(np.quantile(distances, share) if share * len(distances) >= 1 else 2 * distances.min())
+        return quantile(distances, times, share) if share * times.sum() >= 1 else 2 * float(distances.min())
 
-    common = lowest(np.concatenate(list(below.values()))) if below else 0.0
+    common = lowest(*np.concatenate(list(below.values()), axis=1)) if below else 0.0
     return {
-        language: centres[language] + (lowest(own) if share * len(own) >= 1 else min(lowest(own), common))
+        language: centres[language] + (lowest(*own) if share * own[1].sum() >= 1 else min(lowest(*own), common))
         for language, own in below.items()
     }
 
 
+def quantile(values: np.ndarray, times: np.ndarray, share: float) -> float:
+    """The interpolated quantile of values that occur ``times`` times each."""
+    order = np.argsort(values, kind="stable")
+    last = np.cumsum(times[order])
+    place = share * (last[-1] - 1)
+    low, high = values[order][np.searchsorted(last, [np.floor(place), np.ceil(place)], side="right")]
+    return float(low + (high - low) * (place - np.floor(place)))
+
+
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The table slot of every byte n-gram and the row it lies in."""
     raw, offsets = strings(texts)

@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from kilnmart.llm.quality import judge, keep_good, trusted_ids
+import numpy as np
+
+from kilnmart.llm.quality import judge, keep_good, quantile, trusted_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,3 +55,15 @@ def test_clean_languages_stay_though_few_of_their_texts_are_trusted(spark):
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
     trusted = spark.createDataFrame([(i,) for i in [*range(50), *range(60, 64)]], "doc_id long")
     assert sorted(r.doc_id for r in keep_good(docs, trusted).collect()) == list(range(110))
+
+
+def test_every_good_document_is_trusted(spark):
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "1 AS quality", "CAST(id % 2 AS int) AS toxic")
+    assert trusted_ids(labels.union(labels)).count() == 25_000
+
+
+def test_quantiles_of_counted_values():
+    rng = np.random.default_rng(3)
+    values, times = rng.normal(size=40), rng.integers(1, 9, 40)
+    for share in (0, 0.02, 0.5, 0.77, 1):
+        assert np.isclose(quantile(values, times, share), np.quantile(np.repeat(values, times), share))
