@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from kilnmart.operators.delta import delta_facts
 from kilnmart.operators.report import customer_report
+from kilnmart.operators.star import units_by_customer
 from kilnmart.plans import reports
 from kilnmart.sources.tables import given_tables, read_warehouse
 from tests.conftest import scale_dir
@@ -39,3 +42,19 @@ def test_reports_use_no_unpartitioned_window_over_rows(spark):
                 # Only keyless partial aggregates (one row per partition) may meet in one task.
                 assert "Aggregate(keys=[]" in lines[i + 1], (job, lines[i + 1])
         assert not any("Python" in line for line in lines), job
+
+
+def test_customer_reports_gather_orders_before_adding_them_up(spark):
+    folder = scale_dir("0.01")
+    for job in ["monthly_money"]:
+        plan = plan_of(getattr(reports, job)(spark, folder))
+        assert "Exchange hashpartitioning(customer_id" in plan and "REPARTITION_BY_COL" in plan, job
+
+
+def test_partitions_grow_with_the_orders(spark):
+    wh = read_warehouse(spark, given_tables(scale_dir("0.01")))
+    n = wh.f_order.count()
+    units = units_by_customer(wh, per_task=n // 40)
+    assert units.rdd.getNumPartitions() >= 40
+    homes = units.select("customer_id", F.spark_partition_id().alias("home")).distinct()
+    assert homes.count() == units.select("customer_id").distinct().count()
