@@ -47,7 +47,7 @@ def test_reports_use_no_unpartitioned_window_over_rows(spark):
 def test_customer_reports_gather_orders_before_adding_them_up(spark):
     folder = scale_dir("0.01")
     for job in ["monthly_money", "monthly_order_stats", "repeat_customer_rate",
-                "customer_cohort_retention"]:
+                "customer_cohort_retention", "craftsman_monthly_report"]:
         plan = plan_of(getattr(reports, job)(spark, folder))
         assert "Exchange hashpartitioning(customer_id" in plan and "REPARTITION_BY_COL" in plan, job
 
