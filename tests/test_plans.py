@@ -59,3 +59,9 @@ def test_partitions_grow_with_the_orders(spark):
     assert units.rdd.getNumPartitions() >= 40
     homes = units.select("customer_id", F.spark_partition_id().alias("home")).distinct()
     assert homes.count() == units.select("customer_id").distinct().count()
+
+
+def test_segments_read_the_orders_once(spark):
+    plan = plan_of(reports.customer_segments(spark, scale_dir("0.01")))
+    # Scaling, clustering and scoring read the stored features of each customer.
+    assert "FileScan" not in plan
