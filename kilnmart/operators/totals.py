@@ -8,10 +8,12 @@ the histogram from which an exact median is read at any level.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnmart.operators.star import known_customers, order_units
+from kilnmart.operators.star import known_customers, units_by_customer
 from kilnmart.sources.tables import Warehouse
 
 STATE_KEY = ["product_type", "craftsman_id", "report_period", "days_to_complete"]
@@ -20,7 +22,7 @@ STATE_KEY = ["product_type", "craftsman_id", "report_period", "days_to_complete"
 def sales_state(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """The state of the given orders: one row for each value of ``STATE_KEY``."""
     # The customer is only checked, on rows that its orders share.
-    units = order_units(wh, fact).groupBy("customer_id", *STATE_KEY).agg(
+    units = units_by_customer(wh, fact).groupBy("customer_id", *STATE_KEY).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("product_price").alias("gross"),
         F.count_if(F.col("order_status") == "done").alias("n_done"),
@@ -44,17 +46,30 @@ def _periods() -> Column:
     return F.array("report_period", quarter, year, F.lit("all"))
 
 
-def totals(states: DataFrame) -> DataFrame:
+# State rows whose levels one task adds up at a time.
+STATES_PER_TASK = 150_000
+
+
+def totals(states: DataFrame, per_task: int = STATES_PER_TASK) -> DataFrame:
     """Totals by category, craftsman and period at every level.
 
     NULL stands for all categories or all craftsmen; orders of products without
-    a category count there only.
+    a category count there only. Each craftsman's levels are added up where its
+    states are gathered. The levels of all craftsmen have few rows, because
+    categories, months and days are few.
     """
-    levels = added(states).withColumn("period", F.explode(_periods()))
-    for column in ("product_type", "craftsman_id"):
-        everyone = F.lit(None).cast(states.schema[column].dataType)
-        choices = F.when(F.col(column).isNull(), F.array(everyone)).otherwise(F.array(F.col(column), everyone))
-        levels = levels.withColumn(column, F.explode(choices))
+    parts = max(1, ceil(states.count() / per_task))
+    craftsmen = states.where("craftsman_id IS NOT NULL").repartition(parts, "craftsman_id")
+    everyone = F.lit(None).cast(states.schema["craftsman_id"].dataType)
+    return _levels(added(craftsmen)).unionByName(_levels(added(states.withColumn("craftsman_id", everyone))))
+
+
+def _levels(states: DataFrame) -> DataFrame:
+    """Totals of each craftsman by category and all categories, for every period."""
+    category = F.col("product_type")
+    everything = F.lit(None).cast(states.schema["product_type"].dataType)
+    choices = F.when(category.isNull(), F.array(everything)).otherwise(F.array(category, everything))
+    levels = states.withColumn("period", F.explode(_periods())).withColumn("product_type", F.explode(choices))
     key = ["product_type", "craftsman_id", "period"]
     # The histogram of a level is summed first: it stays small however many orders there are.
     summed = levels.groupBy(*key, "days_to_complete").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kilnmart.operators.delta import delta_facts
 from kilnmart.operators.report import customer_report
 from kilnmart.operators.star import units_by_customer
+from kilnmart.operators.totals import sales_state, totals
 from kilnmart.plans import reports
 from kilnmart.sources.tables import given_tables, read_warehouse
 from tests.conftest import scale_dir
@@ -61,6 +62,16 @@ def test_partitions_grow_with_the_orders(spark):
     assert homes.count() == units.select("customer_id").distinct().count()
 
 
+def test_sales_totals_add_up_the_levels_where_states_are_gathered(spark):
+    wh = read_warehouse(spark, given_tables(scale_dir("0.01")))
+    states = sales_state(wh, wh.f_order).localCheckpoint()
+    few, many = totals(states), totals(states, per_task=states.count() // 40)
+    gathering = [x for x in plan_of(many).splitlines() if "Exchange hashpartitioning(craftsman_id" in x]
+    assert len(gathering) == 1 and "REPARTITION_BY_NUM" in gathering[0]
+    assert many.rdd.getNumPartitions() >= 40
+    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
+
+
 def test_segments_read_the_orders_once(spark):
     plan = plan_of(reports.customer_segments(spark, scale_dir("0.01")))
     # Scaling, clustering and scoring read the stored features of each customer.
