@@ -21,6 +21,13 @@ def test_segments_cover_every_customer_once(spark):
     assert avg == sorted(avg)
 
 
+def test_examples_spread_over_more_tasks_as_they_grow(spark):
+    orders = spark.range(0, 4000, numPartitions=2).withColumnRenamed("id", "order_id")
+    assert models.spread(orders).rdd.getNumPartitions() == 2
+    many = models.spread(orders, per_task=100)
+    assert many.rdd.getNumPartitions() == 40 and many.distinct().count() == 4000
+
+
 def _mae_vs_median(units):
     scored = models.completion_days_predictions(units).collect()
     assert sum(p.actual_days is None for p in scored) == units.where("days_to_complete IS NULL").count()
