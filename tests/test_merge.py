@@ -134,3 +134,14 @@ def test_ids_do_not_depend_on_partitioning(spark):
         results.append(sorted((r.k, r.id) for r in ids.collect()))
     assert results[0] == results[1] == results[2]
     assert [i for _, i in results[0]] == list(range(101, 601))
+
+
+def test_a_merge_reads_the_table_once(spark, tmp_path):
+    held = [(5, "Ann", "Old St", D(1990, 1, 1), "ann@x.test", OLD)]
+    customers(spark, held).write.parquet(f"{tmp_path}/held")
+    dim = spark.read.parquet(f"{tmp_path}/held")
+    batch = lines(spark, [("Ann", "ann@x.test", "New St", D(1990, 1, 1)), ("Cat", "cat@x.test", None, None)])
+    pending = merge.merge_dimension_pending(dim, batch, merge.CUSTOMER, T, "changed")
+    assert pending._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    rows = {(r.customer_id, r.customer_name, r.customer_address, r.load_dttm, r._id_base) for r in pending.collect()}
+    assert rows == {(5, "Ann", "New St", T, 5), (None, "Cat", None, T, 5)}
