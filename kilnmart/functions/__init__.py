@@ -6,6 +6,7 @@ from kilnmart.functions.columns import (
     decimal_places,
     fee_split,
     joined_names,
+    key_digest,
     key_text,
     mean_price,
     report_period,
@@ -20,6 +21,7 @@ __all__ = [
     "decimal_places",
     "fee_split",
     "joined_names",
+    "key_digest",
     "key_text",
     "mean_price",
     "report_period",

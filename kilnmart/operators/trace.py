@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnmart.operators.merge import FACT_ATTRS
-from kilnmart.schemas import CRAFTSMAN_KEY, CUSTOMER_KEY, LINE_KEY_COLS, PRODUCT_KEY
+from kilnmart.functions import key_digest
+from kilnmart.operators.merge import ENTITIES, FACT_ATTRS
+from kilnmart.schemas import FACT_KEY
 from kilnmart.sources.conform import conformed_feeds, key_is_null
 from kilnmart.sources.store import cut_lineage
 from kilnmart.sources.tables import Warehouse
@@ -24,22 +25,23 @@ ORDER_TABLES = {
     "registry": "craft_market_orders",
     "external": "craft_products_orders",
 }
-# An order as the feeds know it: three natural keys and a creation date.
-NATURAL_FACT_KEY = LINE_KEY_COLS + ["order_created_date"]
+# An order as the feeds know it: its three natural keys, as digests, and a creation date.
+ENTITY_KEYS = [f"{e.name}_key" for e in ENTITIES.values()]
+NATURAL_FACT_KEY = ENTITY_KEYS + ["order_created_date"]
 # From the best outcome of a row's lines to the worst; a row without lines is lost.
 OUTCOMES = ["updated", "inserted", "overruled", "rejected", "lost"]
 
 
-def known_orders(wh: Warehouse) -> DataFrame:
-    """The natural fact keys that the warehouse holds, each once."""
-    return (
-        wh.f_order.select("craftsman_id", "product_id", "customer_id", "order_created_date")
-        .join(wh.d_craftsman.select("craftsman_id", *CRAFTSMAN_KEY), "craftsman_id")
-        .join(wh.d_product.select("product_id", *PRODUCT_KEY), "product_id")
-        .join(wh.d_customer.select("customer_id", *CUSTOMER_KEY), "customer_id")
-        .select(*NATURAL_FACT_KEY)
-        .distinct()
-    )
+def known_orders(keys: DataFrame, wh: Warehouse) -> DataFrame:
+    """The natural fact keys among ``keys`` that the warehouse holds, each once.
+
+    The keys are given their ids, not the warehouse's orders their keys: a delivery
+    is small beside all orders, which then move once and only with their ids.
+    """
+    for entity, key in zip(ENTITIES.values(), ENTITY_KEYS):
+        ids = wh.table(entity.table).select(entity.id_col, key_digest(*entity.key).alias(key))
+        keys = keys.join(ids, key)
+    return keys.join(wh.f_order.select(*FACT_KEY), FACT_KEY, "left_semi").select(*NATURAL_FACT_KEY).distinct()
 
 
 def trace_order_rows(feeds: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
@@ -53,28 +55,32 @@ def trace_order_rows(feeds: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
         for table in ORDER_TABLES.values()
     }
     followed = {t: df.withColumn("order_id", F.col("_row")).drop("_row") for t, df in numbered.items()}
-    lines = reduce(
-        DataFrame.unionByName,
-        [
-            df.select(
-                F.lit(ORDER_TABLES[feed]).alias("table"),
-                F.col("order_id").alias("_row"),
-                *NATURAL_FACT_KEY,
-                F.struct(*FACT_ATTRS).alias("version"),
-            )
-            for feed, df in conformed_feeds(feeds | followed).items()
-        ],
+    # Stored too, as the lines are read three times and come from several joins.
+    lines = cut_lineage(
+        reduce(
+            DataFrame.unionByName,
+            [
+                df.select(
+                    F.lit(ORDER_TABLES[feed]).alias("table"),
+                    F.col("order_id").alias("_row"),
+                    *[key_digest(*e.key).alias(key) for e, key in zip(ENTITIES.values(), ENTITY_KEYS)],
+                    "order_created_date",
+                    F.struct(*FACT_ATTRS).alias("version"),
+                )
+                for feed, df in conformed_feeds(feeds | followed).items()
+            ],
+        )
     )
-    accepted = lines.where(~key_is_null())
+    accepted = lines.where(~key_is_null(ENTITY_KEYS))
     # The version that the fact takes; greatest first combines within each task.
     chosen = accepted.groupBy(*NATURAL_FACT_KEY).agg(F.max("version").alias("chosen"))
-    known = known_orders(wh).join(chosen.select(*NATURAL_FACT_KEY), NATURAL_FACT_KEY, "left_semi")
+    known = known_orders(chosen.select(*NATURAL_FACT_KEY), wh)
     judged = chosen.join(known.withColumn("known", F.lit(True)), NATURAL_FACT_KEY, "left")
     wins = F.col("version").eqNullSafe(F.col("chosen"))
     ranks = (
         accepted.join(judged, NATURAL_FACT_KEY)
         .select("table", "_row", F.when(~wins, 2).when(F.col("known"), 0).otherwise(1).alias("rank"))
-        .unionByName(lines.where(key_is_null()).select("table", "_row", F.lit(3).alias("rank")))
+        .unionByName(lines.where(key_is_null(ENTITY_KEYS)).select("table", "_row", F.lit(3).alias("rank")))
     )
     best = ranks.groupBy("table", "_row").agg(F.min("rank").alias("rank"))
     rows = reduce(

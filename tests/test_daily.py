@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from kilnmart.functions import key_digest
 from kilnmart.operators.baskets import bought_together
 from kilnmart.operators.report import customer_report, top_category_month
 from kilnmart.operators.star import order_units
@@ -129,6 +130,19 @@ def test_traces_match_reference_sql(spark):
         assert_same_rows(load_jobs.trace_order_rows(spark, folder), folder, reference_sql("trace_order_rows"))
 
 
+def test_traced_orders_are_shuffled_without_their_texts(spark):
+    plan = load_jobs.trace_order_rows(spark, scale_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "_name#" in line or "_email#" in line]
+
+
+def test_key_digests_differ_where_keys_do(spark):
+    keys = [("a", "bc"), ("ab", "c"), ("a:1", "b"), ("a", "1:b"), ("", "abc"), ("abc", "")]
+    df = spark.createDataFrame([*keys, (None, "abc"), ("abc", None)], "x string, y string")
+    digests = [r[0] for r in df.select(key_digest("x", "y")).collect()]
+    assert len(set(digests[:-2])) == len(keys) and digests[-2:] == [None, None]
+
+
 def test_products_bought_together(spark):
     folder = scale_dir("0.01")
     assert_same_rows(reports.products_bought_together(spark, folder), folder, reference_sql("products_bought_together"))
