@@ -1,7 +1,9 @@
-"""A report refresh reads the orders and the report once each to find what changed."""
+"""Loads and refreshes read stored tables once and move no more than they must."""
 
 import datetime as dt
 
+import pytest
+
 from kilnmart.operators.delta import changed_groups, delta_facts
 from kilnmart.plans.mart import MartStore, refreshed_rows
 from kilnmart.sources.tables import given_tables, read_warehouse
@@ -15,6 +17,14 @@ def reads(df, first_column):
     return df._jdf.queryExecution().optimizedPlan().toString().count(f"Relation [{first_column}#")
 
 
+@pytest.fixture
+def large_joins(spark):
+    """Joins as between tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_changes_are_found_in_one_read_of_the_orders(spark):
     wh = read_warehouse(spark, given_tables(scale_dir("0.001")))
     assert reads(delta_facts(wh, SINCE), "order_id") == 1
@@ -27,3 +37,13 @@ def test_a_refresh_joins_the_stored_report_once(spark, tmp_path):
     store.reset()
     groups = changed_groups(wh, SINCE).select("customer_id", "report_period")
     assert reads(refreshed_rows(wh, store.read(), groups), "id") == 1
+
+
+def test_recomputed_rows_stay_where_their_customers_are_joined(spark, tmp_path, large_joins):
+    wh = read_warehouse(spark, given_tables(scale_dir("0.001")))
+    store = MartStore(spark, str(tmp_path))
+    store.reset()
+    groups = changed_groups(wh, SINCE).select("customer_id", "report_period")
+    plan = refreshed_rows(wh, store.read(), groups)._jdf.queryExecution().executedPlan().toString().splitlines()
+    (made,) = [i for i, line in enumerate(plan) if "AS _new#" in line]
+    assert "Exchange" not in plan[made - 1]
