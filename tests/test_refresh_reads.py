@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 
 from kilnmart.operators.delta import changed_groups, delta_facts
+from kilnmart.operators.merge import resolve_keys
 from kilnmart.plans.mart import MartStore, refreshed_rows
-from kilnmart.sources.tables import given_tables, read_warehouse
+from kilnmart.sources.conform import conformed_feeds
+from kilnmart.sources.tables import given_tables, read_feeds, read_warehouse
 from tests.conftest import scale_dir
 
 SINCE = dt.datetime(2024, 6, 1)
@@ -47,3 +49,12 @@ def test_recomputed_rows_stay_where_their_customers_are_joined(spark, tmp_path,
     plan = refreshed_rows(wh, store.read(), groups)._jdf.queryExecution().executedPlan().toString().splitlines()
     (made,) = [i for i, line in enumerate(plan) if "AS _new#" in line]
     assert "Exchange" not in plan[made - 1]
+
+
+def test_lines_are_resolved_without_moving_their_texts(spark, large_joins):
+    wh = read_warehouse(spark, given_tables(scale_dir("0.001")))
+    lines = conformed_feeds(read_feeds(spark, given_tables(scale_dir("0.001"))))["wide"]
+    resolved = resolve_keys(lines, wh.d_craftsman, wh.d_product, wh.d_customer)
+    plan = resolved._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "_name#" in line]
